@@ -25,6 +25,11 @@ from ..schemas import (ACTIVITIES_COLUMNS, ACTIVITY_LOBBYISTS_COLUMNS, ARRIVAL_O
 from .latest import latest_per_key
 
 
+def version():
+    """The arrival that produced a stored row, as one orderable struct column."""
+    return F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_version")
+
+
 class Store(NamedTuple):
     """The seven normalized tables. Bridge tables carry an extra ``filing_uuid``."""
 
@@ -93,7 +98,7 @@ def extract_clients(arrivals: DataFrame) -> DataFrame:
     ).filter(F.col("client_id").isNotNull())
     latest = latest_per_key(rows, ["client_id"])
     return latest.select(
-        "client_id", "name", name_key(F.col("name")).alias("name_norm"), *CLIENTS_COLUMNS[3:], *ARRIVAL_ORDER)
+        "client_id", "name", name_key(F.col("name")).alias("name_norm"), *CLIENTS_COLUMNS[3:], version())
 
 
 # ------------------------------------------------------------ registrants
@@ -115,7 +120,7 @@ def extract_registrants(arrivals: DataFrame) -> DataFrame:
     """Filer dimension: one row per registrant id, latest arrival winning on every column."""
     latest = latest_per_key(registrant_rows(arrivals), ["registrant_id"])
     return latest.select("registrant_id", "house_registrant_id", "name",
-                         name_key(F.col("name")).alias("name_norm"), *REGISTRANTS_COLUMNS[4:], *ARRIVAL_ORDER)
+                         name_key(F.col("name")).alias("name_norm"), *REGISTRANTS_COLUMNS[4:], version())
 
 
 def load_registrants(arrivals: DataFrame) -> DataFrame:
@@ -125,14 +130,31 @@ def load_registrants(arrivals: DataFrame) -> DataFrame:
     the House id comes from the first page naming the filer (its row with the
     greatest position) and is never updated afterwards, even when NULL.
     """
-    rows = registrant_rows(arrivals)
-    latest = latest_per_key(rows.drop("house_registrant_id"), ["registrant_id"])
-    first_page_order = F.struct(F.col("run_no"), F.col("page_no"), -F.col("position"))
-    kept = rows.groupBy("registrant_id").agg(
-        F.min_by(F.struct("house_registrant_id"), first_page_order)["house_registrant_id"].alias("house_registrant_id"))
-    return latest.join(kept, "registrant_id").select(
-        "registrant_id", "house_registrant_id", "name", name_key(F.col("name")).alias("name_norm"),
-        *REGISTRANTS_COLUMNS[4:], *ARRIVAL_ORDER)
+    rows = registrant_rows(arrivals).withColumn("_house_order", house_order())
+    return merge_registrant_rows(rows.withColumn("_version", version()).drop(*ARRIVAL_ORDER))
+
+
+# Order in which the insert-only House id is chosen: first page first, then the
+# page's last row (greatest position) first.
+def house_order():
+    return F.struct(F.col("run_no").alias("run_no"), F.col("page_no").alias("page_no"),
+                    (-F.col("position")).alias("neg_position"))
+
+
+def merge_registrant_rows(rows: DataFrame) -> DataFrame:
+    """Collapse registrant rows: latest version wins except the House id, which the first page keeps.
+
+    Both choices are aggregates (max and min by an order), so merging stored
+    rows with new ones in any grouping or repetition gives the same table.
+    """
+    payload = [c for c in rows.columns if c not in ("registrant_id", "house_registrant_id", "_house_order", "_version")]
+    agg = rows.groupBy("registrant_id").agg(
+        F.max_by(F.struct(*payload, "_version"), F.col("_version")).alias("w"),
+        F.min_by(F.struct("house_registrant_id", "_house_order"), F.col("_house_order")).alias("h"))
+    return agg.select("registrant_id", F.col("h.house_registrant_id").alias("house_registrant_id"),
+                      "w.name", name_key(F.col("w.name")).alias("name_norm"),
+                      *[F.col(f"w.{c}").alias(c) for c in REGISTRANTS_COLUMNS[4:]],
+                      F.col("w._version").alias("_version"), F.col("h._house_order").alias("_house_order"))
 
 
 # ---------------------------------------------------------------- filings
@@ -155,13 +177,13 @@ def filings_from_raw(latest_raw: DataFrame) -> DataFrame:
         "expenses_method", "posted_by_name",
         F.col("registrant.id").alias("registrant_id"),
         F.when(c.isNotNull(), resolved_client_id(c["id"], c["name"])).alias("client_id"),
-        *ARRIVAL_ORDER,
+        version(),
     )
 
 
 def activity_tree(latest_raw: DataFrame) -> DataFrame:
     """One row per activity of the latest filing versions, nested lists still attached."""
-    exploded = latest_raw.select("filing_uuid", F.posexplode("lobbying_activities").alias("position", "a"))
+    exploded = latest_raw.select("filing_uuid", version(), F.posexplode("lobbying_activities").alias("position", "a"))
     return exploded.select(
         activity_key(F.col("filing_uuid"), F.col("position")).alias("activity_id"),
         "filing_uuid", "position",
@@ -171,25 +193,27 @@ def activity_tree(latest_raw: DataFrame) -> DataFrame:
         F.col("a.foreign_entity_issues").alias("foreign_entity_issues"),
         F.col("a.government_entities").alias("government_entities"),
         F.col("a.lobbyists").alias("lobbyists"),
+        "_version",
     )
 
 
 def activities_from_tree(tree: DataFrame) -> DataFrame:
-    return tree.select(*ACTIVITIES_COLUMNS)
+    return tree.select(*ACTIVITIES_COLUMNS, "_version")
 
 
 def entities_from_tree(tree: DataFrame) -> DataFrame:
     """One row per listed government body; repeats and NULL ids kept."""
-    return tree.select("activity_id", "filing_uuid", F.explode("government_entities").alias("e")).select(
-        "activity_id", F.col("e.id").alias("entity_id"), F.col("e.name").alias("entity_name"), "filing_uuid")
+    return tree.select("activity_id", "filing_uuid", "_version", F.explode("government_entities").alias("e")).select(
+        "activity_id", F.col("e.id").alias("entity_id"), F.col("e.name").alias("entity_name"), "filing_uuid", "_version")
 
 
 def activity_lobbyists_from_tree(tree: DataFrame) -> DataFrame:
     """Activity-to-person bridge; elements without a person id give nothing."""
-    rows = tree.select("activity_id", "filing_uuid", F.explode("lobbyists").alias("l"))
+    rows = tree.select("activity_id", "filing_uuid", "_version", F.explode("lobbyists").alias("l"))
     return rows.filter(F.col("l.lobbyist.id").isNotNull()).select(
         "activity_id", F.col("l.lobbyist.id").alias("lobbyist_id"),
-        F.col("l.covered_position").alias("covered_position"), F.col("l.new").alias("is_new"), "filing_uuid")
+        F.col("l.covered_position").alias("covered_position"), F.col("l.new").alias("is_new"), "filing_uuid",
+        "_version")
 
 
 def extract_lobbyists(arrivals: DataFrame) -> DataFrame:
@@ -205,7 +229,8 @@ def extract_lobbyists(arrivals: DataFrame) -> DataFrame:
     full_name = F.concat_ws(" ", F.when(F.col("first_name") != "", F.col("first_name")),
                             F.when(F.col("last_name") != "", F.col("last_name")))
     return latest.select("lobbyist_id", "prefix", "first_name", "middle_name", "last_name", "suffix",
-                         name_key(full_name).alias("name_norm"), *ARRIVAL_ORDER)
+                         name_key(full_name).alias("name_norm"),
+                         F.struct(*ARRIVAL_ORDER, "apos", "lpos").alias("_version"))
 
 
 def build_store(arrivals: DataFrame) -> Store:

@@ -99,9 +99,15 @@ def with_topics(activities: DataFrame, dictionary: TopicDictionary, name: str =
     return activities.withColumn(name, topics_column(dictionary))
 
 
-def tag_topics(activities: DataFrame, dictionary: TopicDictionary, keep: Sequence[str] = ("filing_uuid",)) -> DataFrame:
-    """One row per (activity, topic) it matches; rebuilt in full on every call."""
-    return activities.select("activity_id", *keep, F.explode(topics_column(dictionary)).alias("topic_key"))
+def tag_topics(activities: DataFrame, dictionary: TopicDictionary,
+               keep: Sequence[str] = ("filing_uuid", "_version")) -> DataFrame:
+    """One row per (activity, topic) it matches; rebuilt in full on every call.
+
+    Columns of ``keep`` present on the activities ride along (filing id and
+    version let later merges drop the tags of replaced activities).
+    """
+    extra = [c for c in keep if c in activities.columns]
+    return activities.select("activity_id", *extra, F.explode(topics_column(dictionary)).alias("topic_key"))
 
 
 def match_keywords(activities: DataFrame, keywords: Sequence[str], codes: Sequence[str] = (),

@@ -17,6 +17,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A file-stream source path for a table that may be one file or a folder.
+
+    Spark's file stream source needs a folder unless the path is a glob; the
+    glob that matches exactly the given path (its last character as a class)
+    lets one landed file, or a folder of files, be streamed the same way.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Landed filings, one row per arrival, under the declared nested schema."""
     return spark.read.schema(schemas.ARRIVAL).parquet(table_path(folder, "filing_arrivals"))

@@ -1,6 +1,8 @@
 """Linking amended reports to the filings they amend.
 
-A report is identified by filer, client, filing year and period. Its
+A report is identified by filer, organization (the client's name key, so
+several client ids of one organization count together), filing year and
+period. Its
 original is a filing of that report whose type is not an amendment; each
 amendment (types 1A-4A, MA, YA, optionally terminating) is linked to the
 newest original posted no later than itself (else the earliest original),
@@ -15,15 +17,18 @@ from pyspark.sql import functions as F
 
 # Amendment filing types: quarterly 1A-4A, mid-year MA and year-end YA, each optionally ending in T.
 AMENDMENT_TYPE_PATTERN = r"^([1-4]A|MA|YA)T?$"
-REPORT_KEY = ["registrant_id", "client_id", "filing_year", "filing_period"]
+REPORT_KEY = ["registrant_id", "organization", "filing_year", "filing_period"]
 
 
-def amendment_matching(filings: DataFrame) -> DataFrame:
+def amendment_matching(filings: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per amendment: the original it amends and whether it is its report's latest version."""
+    org = F.coalesce(F.when(F.col("name_norm") != "", F.col("name_norm")),
+                     F.concat(F.lit("#"), F.col("client_id").cast("string")))
+    filings = filings.join(clients.select("client_id", "name_norm"), "client_id", "left").withColumn("organization", org)
     rows = filings.filter(F.col("filing_type").isNotNull() & ~F.col("filing_type").startswith("RR")).select(
-        "filing_uuid", "filing_type", "dt_posted", *REPORT_KEY,
+        "filing_uuid", "filing_type", "dt_posted", "client_id", *REPORT_KEY,
         F.col("filing_type").rlike(AMENDMENT_TYPE_PATTERN).alias("is_amendment"))
-    keyed = rows.filter(F.col("registrant_id").isNotNull() & F.col("client_id").isNotNull()
+    keyed = rows.filter(F.col("registrant_id").isNotNull() & F.col("organization").isNotNull()
                         & F.col("filing_year").isNotNull() & F.col("filing_period").isNotNull())
     order = [F.col("dt_posted").asc_nulls_first(), F.col("filing_uuid")]
     w_before = Window.partitionBy(*REPORT_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -40,6 +45,6 @@ def amendment_matching(filings: DataFrame) -> DataFrame:
     return amendments.select(
         F.col("filing_uuid").alias("amendment_uuid"),
         F.coalesce("prior_original", "first_original").alias("original_uuid"),
-        *REPORT_KEY, "filing_type", "dt_posted",
+        *REPORT_KEY, "client_id", "filing_type", "dt_posted",
         (F.col("filing_uuid") == F.col("latest_uuid")).alias("is_latest_version"),
         "versions")

@@ -7,7 +7,7 @@ Spark ML stages distributed over the activities; nothing is collected.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +22,15 @@ def clean_code(code):
     return F.upper(F.trim(code))
 
 
-def issue_code_model(train: DataFrame, features: int = 1 << 18):
-    """Fit tokenizer -> hashed term counts -> IDF -> multinomial naive Bayes on (description, label)."""
+def issue_code_model(train: DataFrame, features: int = 1 << 16):
+    """Fit tokenizer -> hashed term counts -> IDF -> multinomial logistic regression on (description, label)."""
     indexer = StringIndexer(inputCol="label_code", outputCol="label", handleInvalid="skip")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
         indexer,
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
     model = pipeline.fit(train)
     labels = model.stages[3].labels

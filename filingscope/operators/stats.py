@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 SKETCH_ACCURACY = 1000
 BRACKET = 3.0 / SKETCH_ACCURACY
 
@@ -66,7 +68,8 @@ def filing_amount_anomalies(filings_slice: DataFrame, min_filings: int = 8, thre
         "filing_uuid", "registrant_id", F.coalesce("income", "expenses").alias("amount")).filter(
         F.col("amount").isNotNull() & F.col("registrant_id").isNotNull())
     counts = amounts.groupBy("registrant_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_filings)
-    eligible = amounts.join(counts.select("registrant_id"), "registrant_id")
+    # Materialized once: the median, the deviations and the final filter all read it.
+    eligible = checkpointed(amounts.join(counts.select("registrant_id"), "registrant_id"))
     robust = median_and_mad(eligible, ["registrant_id"], "amount")
     flagged = eligible.join(robust, "registrant_id").filter(
         (F.col("mad") > 0) & (F.col("amount") > F.col("median") + threshold * F.col("mad")))

@@ -48,3 +48,9 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def checkpointed(df, eager: bool = True):
+    """``df.checkpoint()`` into the shared checkpoint folder (registered first if unset)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=eager)

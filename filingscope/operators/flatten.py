@@ -22,6 +22,7 @@ from ..functions.keys import activity_key, client_name_surrogate, name_key
 from ..functions.parse import integer_id, is_blank, is_wall_clock, iso_date, number, wall_clock
 from ..schemas import (ACTIVITIES_COLUMNS, ACTIVITY_LOBBYISTS_COLUMNS, ARRIVAL_ORDER, CLIENTS_COLUMNS,
                        ENTITIES_COLUMNS, FILINGS_COLUMNS, LOBBYISTS_COLUMNS, REGISTRANTS_COLUMNS)
+from ..session import checkpointed
 from .latest import latest_per_key
 
 
@@ -233,9 +234,16 @@ def extract_lobbyists(arrivals: DataFrame) -> DataFrame:
                          F.struct(*ARRIVAL_ORDER, "apos", "lpos").alias("_version"))
 
 
-def build_store(arrivals: DataFrame) -> Store:
-    """All seven normalized tables from a batch of arrivals, as lazy DataFrames."""
+def build_store(arrivals: DataFrame, materialize: bool = False) -> Store:
+    """All seven normalized tables from a batch of arrivals, as lazy DataFrames.
+
+    With ``materialize`` the latest version of every filing (the one wide
+    shuffle the four filing-level tables share) is checkpointed once, so
+    writing the tables one after another does not recompute it.
+    """
     latest_raw = latest_filings_raw(arrivals)
+    if materialize:
+        latest_raw = checkpointed(latest_raw)
     tree = activity_tree(latest_raw)
     return Store(
         registrants=load_registrants(arrivals),

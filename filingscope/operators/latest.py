@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ARRIVAL_ORDER
 
 
+def _rank_one(df: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ARRIVAL_ORDER,
                    keep_order: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``order`` wins on every column.
 
-    Written as a ``max_by`` aggregate rather than a window: the aggregate is
-    combined map-side, so a key that holds a large share of all rows is
-    reduced to one row per input partition before the shuffle instead of
-    landing whole in one task.
+    Written as a rank-one window: Spark plans it with a partial group limit
+    before the shuffle, so a key holding a large share of all rows is cut to
+    one row per input partition map-side, and columns unused downstream are
+    pruned at the scan (the window does not wrap them in a struct).
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    payload = [c for c in df.columns if c not in keys]
-    winner = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order_cols))
-    out = df.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+    order_cols = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
+    out = _rank_one(df, keys, order_cols)
     if not keep_order:
         out = out.drop(*[c for c in order if isinstance(c, str)])
     return out
@@ -30,7 +33,4 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` wins on every column."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    payload = [c for c in df.columns if c not in keys]
-    winner = F.min_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order_cols))
-    return df.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+    return _rank_one(df, keys, [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order])

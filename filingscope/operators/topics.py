@@ -132,10 +132,16 @@ def mask_phrases(activities: DataFrame, dictionary: TopicDictionary) -> DataFram
 
 
 def topic_counts(tags: DataFrame) -> DataFrame:
-    """Tagged activities per topic, plus a '_total' row counting all tag rows."""
-    per_topic = tags.groupBy("topic_key").agg(F.count_distinct("activity_id").alias("activities"))
-    total = tags.agg(F.count(F.lit(1)).alias("activities")).select(F.lit("_total").alias("topic_key"), "activities")
-    return per_topic.unionByName(total.filter(F.col("activities") > 0))
+    """Tagged activities per topic, plus a '_total' row counting all tag rows.
+
+    A tag table holds each (activity, topic) once, so one rollup over the
+    topic key gives both the per-topic counts and the total in a single pass.
+    """
+    rolled = tags.select("topic_key").rollup("topic_key").agg(
+        F.count(F.lit(1)).alias("activities"), F.grouping("topic_key").alias("g"))
+    rolled = rolled.filter(F.col("activities") > 0)
+    return rolled.select(F.when(F.col("g") == 1, F.lit("_total")).otherwise(F.col("topic_key")).alias("topic_key"),
+                         "activities")
 
 
 def keyword_hits(activities: DataFrame, tags: DataFrame, dictionary: TopicDictionary) -> DataFrame:

@@ -62,11 +62,18 @@ def backfill_selection(arrivals: DataFrame, page_log: DataFrame, progress: DataF
 
 
 def load_batch(spark: SparkSession, arrivals: DataFrame, store_dir: str, quarantine_dir: str,
-               current: str | None = None) -> Store:
-    """Quarantine rows without a filing id, merge the rest into the store and write the new version."""
+               current: str | Store | None = None) -> Store:
+    """Quarantine rows without a filing id, merge the rest into the store and write the new version.
+
+    ``current`` is a stored version's folder, a store not yet written, or None for an empty store.
+    """
     write_table(arrivals.filter(is_blank(F.col("filing_uuid"))).dropDuplicates(), quarantine_dir, mode="append")
-    batch = build_store(arrivals)
-    store = batch if current is None else merge.merge_store(read_store(spark, current), batch)
+    batch = build_store(arrivals, materialize=True)
+    if current is None:
+        store = batch
+    else:
+        base = read_store(spark, current) if isinstance(current, str) else current
+        store = merge.merge_store(base, batch)
     write_store(store, store_dir)
     return read_store(spark, store_dir)
 
@@ -100,8 +107,9 @@ def ingest_since(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE) -
     ctx = landed(spark, folder)
     work = new_work_dir(spark, "since")
     stored, batch = _store_and_batch(ctx, since)
-    load_batch(spark, stored, f"{work}/store-1", f"{work}/quarantine")
-    merged = load_batch(spark, batch, f"{work}/store-2", f"{work}/quarantine", current=f"{work}/store-1")
+    # The backfilled store is the state before the merge; only the merged version is written.
+    base = build_store(stored, materialize=True)
+    merged = load_batch(spark, batch, f"{work}/store", f"{work}/quarantine", current=base)
     return merged.filings.select("filing_uuid", "filing_type", "filing_year", "filing_period", "dt_posted",
                                  "income", "expenses", "registrant_id", "client_id")
 
@@ -119,11 +127,11 @@ def refresh_incremental(spark: SparkSession, folder: str, overlap_days: int = OV
     ctx = landed(spark, folder)
     work = new_work_dir(spark, "refresh")
     stored, batch_all = _store_and_batch(ctx)
-    base = load_batch(spark, stored, f"{work}/store-1", f"{work}/quarantine")
+    base = build_store(stored, materialize=True)
     cutoff = refresh_cutoff(base.filings, overlap_days)
     cutoff_lit = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     batch = batch_all.filter(wall_clock(F.col("dt_posted")) >= cutoff_lit)
-    merged = load_batch(spark, batch, f"{work}/store-2", f"{work}/quarantine", current=f"{work}/store-1")
+    merged = load_batch(spark, batch, f"{work}/store", f"{work}/quarantine", current=base)
     publish(merged, ctx.dictionary, ctx.progress, f"{work}/published")
     state = ctx.progress.filter(F.col("key") != "last_incremental_dt_posted").unionByName(
         spark.createDataFrame([("last_incremental_dt_posted", cutoff.strftime("%Y-%m-%dT%H:%M:%S"))], "key string, value string"))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import timestamp_text
 from ..operators.coverage import with_scalar_row, year_coverage
-from ..operators.flatten import Store
+from ..operators.flatten import Store, build_store
 from ..operators.slices import activities_slice, filings_slice, org_first_seen
 from ..operators.topics import TopicDictionary, with_topics
 from ..session import new_work_dir
+from ..sources.store import read_store, write_store
 from .context import landed
 
 SLICE_FILES = {"filings": "filings.parquet", "activities": "activities.parquet",
@@ -70,9 +71,11 @@ def publish(store: Store, dictionary: TopicDictionary, progress: DataFrame, out_
 
 
 def _publish_landed(spark: SparkSession, folder: str, built_at: datetime | None = None) -> tuple[str, DataFrame]:
+    """Load the landed folder into a stored version, then publish from that version."""
     ctx = landed(spark, folder)
     out = new_work_dir(spark, "published")
-    manifest = publish(ctx.store, ctx.dictionary, ctx.progress, out, built_at)
+    write_store(build_store(ctx.arrivals, materialize=True), f"{out}/_store")
+    manifest = publish(read_store(spark, f"{out}/_store"), ctx.dictionary, ctx.progress, out, built_at)
     return out, manifest
 
 

@@ -234,6 +234,61 @@ UNION ALL SELECT run_no, page_no, 'count_mismatch', log_rows, landed_rows FROM p
   WHERE log_rows > 0 AND (min_n <> landed_rows OR max_n <> landed_rows)
 UNION ALL SELECT run_no, page_no, 'stopped_early', log_rows, landed_rows FROM pages WHERE page_no = hi AND has_next"""
 
+_DICT = """dict AS (
+  SELECT topic_key, general_issue_codes AS codes, coalesce(strip_patterns, []) AS strips,
+         '(^|[^A-Za-z0-9_])(?i:' || array_to_string(list_transform(list_distinct(list_filter(
+             list_transform(keywords, lambda k: lower(trim(k))), lambda k: k <> '')), lambda k: regexp_escape(k)), '|')
+         || ')([^A-Za-z0-9_]|$)' AS pat
+  FROM topic_dictionary)"""
+
+_MASKED = """list_reduce(list_prepend(a.description, d.strips), lambda acc, p: regexp_replace(acc, '(?i)' || p, ' ', 'g'))"""
+
+_TAGS = f"""{_ACTS}, {_DICT},
+tags AS (
+  SELECT a.activity_id, a.filing_uuid, d.topic_key FROM acts a, dict d
+  WHERE (d.codes IS NULL OR len(d.codes) = 0 OR list_contains(d.codes, a.general_issue_code))
+    AND regexp_matches({_MASKED}, d.pat))"""
+
+TAG_TOPICS_SQL = f"WITH {_TAGS} SELECT activity_id, topic_key FROM tags"
+
+TOPIC_COUNTS_SQL = f"""WITH {_TAGS}
+SELECT topic_key, count(*) AS activities FROM tags GROUP BY topic_key
+UNION ALL SELECT '_total', count(*) FROM tags HAVING count(*) > 0"""
+
+ACTIVITY_TOPIC_LISTS_SQL = f"""WITH {_TAGS}
+SELECT activity_id, list_sort(list_distinct(list(topic_key))) AS topics FROM tags GROUP BY activity_id"""
+
+MASK_PHRASES_SQL = f"""WITH {_ACTS}, {_DICT}
+SELECT a.activity_id, d.topic_key, {_MASKED} AS masked FROM acts a, dict d WHERE len(d.strips) > 0"""
+
+UNTAGGED_ACTIVITY_CODES_SQL = f"""WITH {_TAGS},
+flagged AS (SELECT a.general_issue_code, a.activity_id IN (SELECT activity_id FROM tags) AS is_tagged FROM acts a)
+SELECT general_issue_code, count(*) AS activities, count(*) FILTER (WHERE is_tagged) AS tagged,
+       count(*) FILTER (WHERE NOT is_tagged) AS untagged,
+       count(*) FILTER (WHERE NOT is_tagged) / count(*) AS untagged_share
+FROM flagged GROUP BY general_issue_code"""
+
+TOPIC_TREND_SQL = f"""WITH {_TAGS}, {_FILINGS.replace(_LATEST + ",", "", 1)},
+hits AS (
+  SELECT f.filing_uuid, f.filing_year, f.filing_period, f.client_id FROM acts a
+  JOIN filings f ON a.filing_uuid = f.filing_uuid
+  JOIN tags t ON t.activity_id = a.activity_id AND t.topic_key = 'semiconductors'
+  WHERE f.filing_year IS NOT NULL AND f.filing_period IS NOT NULL),
+cal AS (
+  SELECT y::INTEGER AS filing_year, unnest(CASE WHEN y < 2008 THEN ['mid_year', 'year_end']
+         ELSE ['first_quarter', 'second_quarter', 'third_quarter', 'fourth_quarter'] END) AS filing_period
+  FROM range(1999, 2027) t(y)
+  UNION SELECT DISTINCT filing_year, filing_period FROM hits),
+cov AS (SELECT DISTINCT TRY_CAST(split_part(key, '_', -1) AS INTEGER) AS y FROM ingest_progress
+        WHERE starts_with(key, 'backfill_done_') AND value = '1'),
+cnt AS (SELECT filing_year, filing_period, count(*) AS a, count(DISTINCT filing_uuid) AS f,
+               count(DISTINCT client_id) AS c FROM hits GROUP BY ALL)
+SELECT cal.filing_year, cal.filing_period,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.a, 0) END AS activities,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.f, 0) END AS filings,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.c, 0) END AS clients
+FROM cal LEFT JOIN cnt USING (filing_year, filing_period) LEFT JOIN cov ON cov.y = cal.filing_year"""
+
 REFERENCE_SQL = {
     "extract_filings": EXTRACT_FILINGS_SQL,
     "extract_activities": EXTRACT_ACTIVITIES_SQL,
@@ -256,4 +311,10 @@ REFERENCE_SQL = {
     "record_backfill_progress": RECORD_BACKFILL_PROGRESS_SQL,
     "validate_arrivals": VALIDATE_ARRIVALS_SQL,
     "page_log_audit": PAGE_LOG_AUDIT_SQL,
+    "tag_topics": TAG_TOPICS_SQL,
+    "topic_counts": TOPIC_COUNTS_SQL,
+    "activity_topic_lists": ACTIVITY_TOPIC_LISTS_SQL,
+    "mask_phrases": MASK_PHRASES_SQL,
+    "untagged_activity_codes": UNTAGGED_ACTIVITY_CODES_SQL,
+    "topic_trend": TOPIC_TREND_SQL,
 }

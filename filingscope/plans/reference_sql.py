@@ -289,6 +289,34 @@ SELECT cal.filing_year, cal.filing_period,
        CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.c, 0) END AS clients
 FROM cal LEFT JOIN cnt USING (filing_year, filing_period) LEFT JOIN cov ON cov.y = cal.filing_year"""
 
+_REG_NAMES = """regs AS (
+  SELECT registrant.id AS registrant_id, registrant.name AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY registrant.id ORDER BY run_no DESC, page_no DESC, position DESC) AS rn
+    FROM filing_arrivals WHERE registrant.id IS NOT NULL) WHERE rn = 1)"""
+
+FILINGS_SLICE_SQL = f"""WITH {_ACTS}, {_FILINGS.replace(_LATEST + ",", "", 1)}, {_CLIENTS}, {_REG_NAMES},
+codes AS (SELECT filing_uuid, list_sort(list_distinct(list(general_issue_code))) AS issue_codes FROM acts GROUP BY 1),
+ents AS (SELECT filing_uuid, list_sort(list_distinct(list(e.name))) AS government_entities
+         FROM (SELECT filing_uuid, unnest(government_entities) AS e FROM acts) GROUP BY 1),
+firsts AS (SELECT c.name_norm, CAST(min(f.dt_posted) AS DATE) AS first_date
+           FROM filings f JOIN clients c ON f.client_id = c.client_id WHERE c.name_norm <> '' GROUP BY 1)
+SELECT f.filing_uuid, f.filing_type, f.filing_type_display, f.filing_year, f.filing_period, f.filing_period_display,
+       f.dt_posted, f.termination_date, f.income, f.expenses, r.name AS registrant_name, f.registrant_id,
+       c.name AS client_name, f.client_id, c.state AS client_state, c.country AS client_country, codes.issue_codes,
+       coalesce(ents.government_entities, []::VARCHAR[]) AS government_entities,
+       coalesce(fs.first_date = CAST(f.dt_posted AS DATE), false) AS is_first_time_org
+FROM filings f LEFT JOIN regs r ON f.registrant_id = r.registrant_id LEFT JOIN clients c ON f.client_id = c.client_id
+LEFT JOIN codes ON codes.filing_uuid = f.filing_uuid LEFT JOIN ents ON ents.filing_uuid = f.filing_uuid
+LEFT JOIN firsts fs ON fs.name_norm = c.name_norm"""
+
+ACTIVITIES_SLICE_SQL = f"""WITH {_TAGS}, {_FILINGS.replace(_LATEST + ",", "", 1)}, {_CLIENTS}, {_REG_NAMES},
+lists AS (SELECT activity_id, list_sort(list_distinct(list(topic_key))) AS topics FROM tags GROUP BY 1)
+SELECT a.activity_id, a.filing_uuid, a.general_issue_code, a.general_issue_code_display, a.description,
+       coalesce(lists.topics, []::VARCHAR[]) AS topics, f.filing_year, f.filing_period, f.filing_period_display,
+       f.dt_posted, f.client_id, c.name AS client_name, f.registrant_id, r.name AS registrant_name
+FROM acts a JOIN filings f ON a.filing_uuid = f.filing_uuid LEFT JOIN lists ON lists.activity_id = a.activity_id
+LEFT JOIN clients c ON f.client_id = c.client_id LEFT JOIN regs r ON f.registrant_id = r.registrant_id"""
+
 REFERENCE_SQL = {
     "extract_filings": EXTRACT_FILINGS_SQL,
     "extract_activities": EXTRACT_ACTIVITIES_SQL,
@@ -317,4 +345,6 @@ REFERENCE_SQL = {
     "mask_phrases": MASK_PHRASES_SQL,
     "untagged_activity_codes": UNTAGGED_ACTIVITY_CODES_SQL,
     "topic_trend": TOPIC_TREND_SQL,
+    "filings_slice": FILINGS_SLICE_SQL,
+    "activities_slice": ACTIVITIES_SLICE_SQL,
 }

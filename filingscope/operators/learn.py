@@ -22,7 +22,7 @@ def clean_code(code):
     return F.upper(F.trim(code))
 
 
-def issue_code_model(train: DataFrame, features: int = 1 << 16):
+def issue_code_model(train: DataFrame, features: int = 1 << 14):
     """Fit tokenizer -> hashed term counts -> IDF -> multinomial logistic regression on (description, label)."""
     indexer = StringIndexer(inputCol="label_code", outputCol="label", handleInvalid="skip")
     pipeline = Pipeline(stages=[
@@ -30,7 +30,7 @@ def issue_code_model(train: DataFrame, features: int = 1 << 16):
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
         indexer,
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
     labels = model.stages[3].labels

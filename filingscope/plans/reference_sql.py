@@ -317,6 +317,100 @@ SELECT a.activity_id, a.filing_uuid, a.general_issue_code, a.general_issue_code_
 FROM acts a JOIN filings f ON a.filing_uuid = f.filing_uuid LEFT JOIN lists ON lists.activity_id = a.activity_id
 LEFT JOIN clients c ON f.client_id = c.client_id LEFT JOIN regs r ON f.registrant_id = r.registrant_id"""
 
+_SLICES = f"""{_TAGS}, {_FILINGS.replace(_LATEST + ",", "", 1)}, {_CLIENTS}, {_REG_NAMES},
+lists AS (SELECT activity_id, list_sort(list_distinct(list(topic_key))) AS topics FROM tags GROUP BY 1),
+aslice AS (
+  SELECT a.activity_id, a.filing_uuid, a.general_issue_code, a.description,
+         coalesce(lists.topics, []::VARCHAR[]) AS topics, f.filing_year, f.filing_period, f.dt_posted, f.client_id,
+         c.name AS client_name, f.registrant_id
+  FROM acts a JOIN filings f ON a.filing_uuid = f.filing_uuid LEFT JOIN lists ON lists.activity_id = a.activity_id
+  LEFT JOIN clients c ON f.client_id = c.client_id),
+firsts AS (SELECT c.name_norm, CAST(min(f.dt_posted) AS DATE) AS first_date
+           FROM filings f JOIN clients c ON f.client_id = c.client_id WHERE c.name_norm <> '' GROUP BY 1),
+codes AS (SELECT filing_uuid, list_sort(list_distinct(list(general_issue_code))) AS issue_codes FROM acts GROUP BY 1),
+fslice AS (
+  SELECT f.filing_uuid, f.filing_year, f.filing_period, f.dt_posted, f.income, f.expenses, r.name AS registrant_name,
+         f.registrant_id, c.name AS client_name, f.client_id, codes.issue_codes,
+         coalesce(fs.first_date = CAST(f.dt_posted AS DATE), false) AS is_first_time_org
+  FROM filings f LEFT JOIN regs r ON f.registrant_id = r.registrant_id LEFT JOIN clients c ON f.client_id = c.client_id
+  LEFT JOIN codes ON codes.filing_uuid = f.filing_uuid LEFT JOIN firsts fs ON fs.name_norm = c.name_norm),
+cov AS (SELECT DISTINCT TRY_CAST(split_part(key, '_', -1) AS INTEGER) AS y FROM ingest_progress
+        WHERE starts_with(key, 'backfill_done_') AND value = '1')"""
+
+TOPIC_CLIENTS_SQL = f"""WITH {_SLICES},
+g AS (SELECT {_key('client_name')} AS name_key, count(DISTINCT filing_uuid) AS filings, count(*) AS activities,
+             count(DISTINCT client_id) AS client_ids
+      FROM aslice WHERE list_contains(topics, 'drug_costs') AND client_name IS NOT NULL
+        AND {_key('client_name')} <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY filings DESC, name_key) AS INTEGER) AS rank, name_key, filings, activities, client_ids
+FROM g ORDER BY filings DESC, name_key LIMIT 20"""
+
+BROWSE_FILINGS_SQL = f"""WITH {_SLICES},
+rel AS (SELECT coalesce(len(l) > 0 AND list_max(l) - list_min(l) + 1 = len(l) AND list_min(l) <= 2013, false) AS ok
+        FROM (SELECT list(y) FILTER (WHERE y IS NOT NULL) AS l FROM cov))
+SELECT filing_uuid, dt_posted, filing_year, filing_period, registrant_name, client_name, income, expenses,
+       coalesce(is_first_time_org AND (SELECT ok FROM rel), false) AS first_time_badge
+FROM fslice
+WHERE filing_year BETWEEN 2015 AND 2024 AND coalesce(list_contains(issue_codes, 'TRF'), false)
+  AND (income >= 50000 OR expenses >= 50000)
+ORDER BY dt_posted DESC NULLS LAST, filing_uuid LIMIT 100"""
+
+SEARCH_TREND_SQL = f"""WITH {_SLICES},
+hits AS (
+  SELECT a.filing_uuid, f.filing_year, f.client_id FROM acts a JOIN filings f ON a.filing_uuid = f.filing_uuid
+  WHERE ((coalesce(a.general_issue_code = 'TRF', false)
+          AND regexp_matches(coalesce(a.description, ''), '{_KW.format(alts="steel")}')
+          AND NOT regexp_matches(coalesce(a.description, ''), '{_KW.format(alts="aluminum")}'))
+         OR regexp_matches(coalesce(a.description, ''), '{_KW.format(alts="forest management")}'))
+    AND f.filing_year IS NOT NULL),
+cnt AS (SELECT filing_year, count(*) AS a, count(DISTINCT filing_uuid) AS f, count(DISTINCT client_id) AS c
+        FROM hits GROUP BY 1)
+SELECT t.y::INTEGER AS filing_year,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.a, 0) END AS activities,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.f, 0) END AS filings,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.c, 0) END AS clients
+FROM range(1999, 2027) t(y) LEFT JOIN cnt ON cnt.filing_year = t.y LEFT JOIN cov ON cov.y = t.y"""
+
+REPORTED_AMOUNTS_BY_CLIENT_YEAR_SQL = f"""WITH {_SLICES}
+SELECT {_key('client_name')} AS name_key, filing_year, count(*) AS filings,
+       CAST(sum(CAST(income AS DECIMAL(18,2))) AS DECIMAL(20,2)) AS income,
+       CAST(sum(CAST(expenses AS DECIMAL(18,2))) AS DECIMAL(20,2)) AS expenses
+FROM fslice WHERE client_name IS NOT NULL AND {_key('client_name')} <> '' AND filing_year IS NOT NULL GROUP BY 1, 2"""
+
+ORGS_WITH_SEVERAL_FIRMS_SQL = f"""WITH {_SLICES}
+SELECT {_key('client_name')} AS name_key, filing_year, count(DISTINCT registrant_id) AS firms,
+       list_sort(list_distinct(list(registrant_id))) AS registrant_ids, count(*) AS filings
+FROM fslice WHERE registrant_id IS NOT NULL AND filing_year IS NOT NULL AND client_name IS NOT NULL
+  AND {_key('client_name')} <> '' GROUP BY 1, 2 HAVING count(DISTINCT registrant_id) >= 2"""
+
+ISSUE_CODE_TREND_SQL = f"""WITH {_SLICES}
+SELECT nullif(upper(trim(general_issue_code)), '') AS code, filing_year, count(*) AS activities,
+       count(DISTINCT filing_uuid) AS filings, count(DISTINCT client_id) AS clients
+FROM aslice WHERE filing_year IS NOT NULL GROUP BY 1, 2"""
+
+NEW_ORGS_BY_YEAR_SQL = f"""WITH {_SLICES},
+orgs AS (SELECT year(first_date) AS year, count(*) AS new_orgs FROM firsts WHERE first_date IS NOT NULL GROUP BY 1),
+flagged AS (SELECT year(dt_posted) AS year, count(*) AS n FROM fslice WHERE is_first_time_org GROUP BY 1)
+SELECT CAST(orgs.year AS INTEGER) AS year, new_orgs, coalesce(n, 0) AS first_time_filings
+FROM orgs LEFT JOIN flagged USING (year)"""
+
+TOPIC_COOCCURRENCE_SQL = f"""WITH {_TAGS},
+sizes AS (SELECT topic_key, count(*) AS n FROM tags GROUP BY 1),
+pairs AS (SELECT a.topic_key AS topic_a, b.topic_key AS topic_b, a.activity_id, a.filing_uuid
+          FROM tags a JOIN tags b ON a.activity_id = b.activity_id AND a.topic_key < b.topic_key)
+SELECT topic_a, topic_b, count(DISTINCT activity_id) AS activities, count(DISTINCT filing_uuid) AS filings,
+       count(DISTINCT activity_id) / (sa.n + sb.n - count(DISTINCT activity_id)) AS jaccard
+FROM pairs JOIN sizes sa ON sa.topic_key = topic_a JOIN sizes sb ON sb.topic_key = topic_b
+GROUP BY topic_a, topic_b, sa.n, sb.n"""
+
+ENTITY_TOPIC_YEAR_SQL = f"""WITH {_SLICES},
+ents AS (SELECT DISTINCT activity_id, e.name AS entity_name
+         FROM (SELECT activity_id, unnest(government_entities) AS e FROM acts) WHERE e.name IS NOT NULL)
+SELECT t.topic_key, ents.entity_name, s.filing_year, count(DISTINCT t.activity_id) AS activities,
+       count(DISTINCT s.filing_uuid) AS filings
+FROM tags t JOIN ents ON ents.activity_id = t.activity_id JOIN aslice s ON s.activity_id = t.activity_id
+WHERE s.filing_year IS NOT NULL GROUP BY 1, 2, 3"""
+
 REFERENCE_SQL = {
     "extract_filings": EXTRACT_FILINGS_SQL,
     "extract_activities": EXTRACT_ACTIVITIES_SQL,
@@ -347,4 +441,13 @@ REFERENCE_SQL = {
     "topic_trend": TOPIC_TREND_SQL,
     "filings_slice": FILINGS_SLICE_SQL,
     "activities_slice": ACTIVITIES_SLICE_SQL,
+    "topic_clients": TOPIC_CLIENTS_SQL,
+    "browse_filings": BROWSE_FILINGS_SQL,
+    "search_trend": SEARCH_TREND_SQL,
+    "reported_amounts_by_client_year": REPORTED_AMOUNTS_BY_CLIENT_YEAR_SQL,
+    "orgs_with_several_firms": ORGS_WITH_SEVERAL_FIRMS_SQL,
+    "issue_code_trend": ISSUE_CODE_TREND_SQL,
+    "new_orgs_by_year": NEW_ORGS_BY_YEAR_SQL,
+    "topic_cooccurrence": TOPIC_COOCCURRENCE_SQL,
+    "entity_topic_year": ENTITY_TOPIC_YEAR_SQL,
 }

@@ -13,17 +13,34 @@ TRACKED_CLIENT_COLUMNS = ["client_government_entity", "country", "general_descri
 
 
 def client_change_history(arrivals: DataFrame) -> DataFrame:
-    """A client's first arrival and every later arrival changing a tracked attribute."""
+    """A client's first arrival and every later arrival changing a tracked attribute.
+
+    The previous arrival of a client is found without sorting all of a
+    client's arrivals in one task: arrivals are ordered within each
+    (client, load run) — a run is bounded by its pages — and the first
+    arrival of a run takes the last arrival of the client's previous run
+    from a per-(client, run) summary, which holds one row per run.
+    """
     c = F.col("client")
-    rows = arrivals.dropDuplicates().filter(c.isNotNull()).select(
+    rows = arrivals.filter(c.isNotNull()).select(
         resolved_client_id(c["id"], c["name"]).alias("client_id"), *ARRIVAL_ORDER,
         *[c[k].alias(k) for k in TRACKED_CLIENT_COLUMNS]).filter(F.col("client_id").isNotNull())
     # Copies of one arrival with identical tracked values count once.
     rows = rows.dropDuplicates(["client_id", *ARRIVAL_ORDER, *TRACKED_CLIENT_COLUMNS])
-    w = Window.partitionBy("client_id").orderBy(*ARRIVAL_ORDER)
-    first = F.row_number().over(w) == 1
-    diffs = [F.when(~F.lag(k).over(w).eqNullSafe(F.col(k)), F.lit(k)) for k in TRACKED_CLIENT_COLUMNS]
-    out = rows.select("client_id", *ARRIVAL_ORDER, "name", "state", "country", first.alias("is_first"),
+    tracked = F.struct(*[F.col(k) for k in TRACKED_CLIENT_COLUMNS])
+    in_run = Window.partitionBy("client_id", "run_no").orderBy("page_no", "position")
+    rows = rows.withColumn("_t", tracked).withColumn("_prev", F.lag("_t").over(in_run))
+    run_last = rows.groupBy("client_id", "run_no").agg(
+        F.max_by("_t", F.struct("page_no", "position")).alias("_last"))
+    by_run = Window.partitionBy("client_id").orderBy("run_no")
+    run_prev = run_last.select("client_id", "run_no", F.lag("_last").over(by_run).alias("_run_prev"),
+                               (F.row_number().over(by_run) == 1).alias("_first_run"))
+    rows = rows.join(run_prev, ["client_id", "run_no"])
+    first_in_run = F.col("_prev").isNull() & F.col("_t").isNotNull()
+    prev = F.when(F.col("_prev").isNull(), F.col("_run_prev")).otherwise(F.col("_prev"))
+    is_first = first_in_run & F.col("_first_run")
+    diffs = [F.when(~prev[k].eqNullSafe(F.col(k)), F.lit(k)) for k in TRACKED_CLIENT_COLUMNS]
+    out = rows.select("client_id", *ARRIVAL_ORDER, "name", "state", "country", is_first.alias("is_first"),
                       F.array_compact(F.array(*diffs)).alias("diffs"))
     out = out.filter(F.col("is_first") | (F.size("diffs") > 0))
     return out.select("client_id", *ARRIVAL_ORDER, "name", "state", "country",

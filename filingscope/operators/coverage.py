@@ -41,7 +41,6 @@ def with_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def page_log_audit(page_log: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per run and page: 'missing', 'refetched', 'count_mismatch' and 'stopped_early' issues."""
-    spark = page_log.sparkSession
     per_page = page_log.groupBy("run_no", "page_no").agg(
         F.count(F.lit(1)).alias("log_rows"),
         F.min("n_results").alias("min_n"), F.max("n_results").alias("max_n"),
@@ -61,7 +60,6 @@ def page_log_audit(page_log: DataFrame, arrivals: DataFrame) -> DataFrame:
                F.lit("count_mismatch")),
         F.when((F.col("page_no") == F.col("hi")) & (F.col("has_next") == 1), F.lit("stopped_early")),
     )
-    del spark
     return pages.select("run_no", "page_no", F.explode(F.array_compact(issues)).alias("issue"),
                         F.col("log_rows").cast("bigint").alias("log_rows"),
                         F.col("landed_rows").cast("bigint").alias("landed_rows"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import name_key
 from ..operators import graph, history
 from ..operators.flatten import resolved_client_id
+from ..session import checkpointed
 from .context import landed
 
 
@@ -18,7 +19,7 @@ def client_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     seen = arrivals.filter(c.isNotNull()).select(
         resolved_client_id(c["id"], c["name"]).alias("node"), name_key(c["name"]).alias("name_key"),
         r["id"].alias("registrant_id"), c["client_id"].alias("seq")).filter(F.col("node").isNotNull())
-    seen = seen.distinct().checkpoint()
+    seen = checkpointed(seen.distinct())
     by_name = graph.star_edges(seen.filter(F.col("name_key") != "").select("name_key", "node"), ["name_key"])
     by_seat = graph.star_edges(
         seen.filter(F.col("registrant_id").isNotNull() & F.col("seq").isNotNull()).select("registrant_id", "seq", "node"),
@@ -39,7 +40,7 @@ def lobbyist_network_components(spark: SparkSession, folder: str) -> DataFrame:
     co-working pairs themselves: they are formed per activity (a filing's
     short lobbyist list) and reduced to distinct pairs map-side.
     """
-    m = _memberships(spark, folder).checkpoint()
+    m = checkpointed(_memberships(spark, folder))
     comps = graph.connected_components(m.select("node"), graph.star_edges(m, ["group"]))
     pairs = m.alias("a").join(m.alias("b"), "group").filter(F.col("a.node") != F.col("b.node")).select(
         F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()

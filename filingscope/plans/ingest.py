@@ -17,7 +17,7 @@ from ..operators.flatten import Store, build_store
 from ..schemas import CLIENTS_COLUMNS, FILINGS_COLUMNS, LOBBYISTS_COLUMNS
 from ..session import new_work_dir
 from ..sources.landed import arrivals_of_kind
-from ..sources.store import read_store, read_tags, write_store, write_table
+from ..sources.store import read_store, write_store, write_table
 from .context import contract, landed
 from .publish import publish
 
@@ -185,11 +185,3 @@ def replace_activity_tree(spark: SparkSession, folder: str) -> DataFrame:
     acts, ents, bridge, tags = merge.replace_activity_tree(cur, tags, new.filings, new.activities, new.entities,
                                                            new.activity_lobbyists)
     return merge.tree_counts(acts, ents, bridge, tags)
-
-
-def store_from_folder(spark: SparkSession, store_dir: str) -> Store:
-    return read_store(spark, store_dir)
-
-
-def tags_from_folder(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_tags(spark, store_dir)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import time
 from datetime import datetime, timezone
 
@@ -125,8 +124,3 @@ def check_published(spark: SparkSession, out_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
-
-
-def manifest_json(manifest: DataFrame) -> str:
-    """The manifest row as one JSON document."""
-    return json.dumps(manifest.collect()[0].asDict(recursive=True), default=str)

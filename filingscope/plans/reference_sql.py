@@ -411,6 +411,81 @@ SELECT t.topic_key, ents.entity_name, s.filing_year, count(DISTINCT t.activity_i
 FROM tags t JOIN ents ON ents.activity_id = t.activity_id JOIN aslice s ON s.activity_id = t.activity_id
 WHERE s.filing_year IS NOT NULL GROUP BY 1, 2, 3"""
 
+REGISTRANT_PORTFOLIO_SQL = f"""WITH {_SLICES},
+base AS (SELECT registrant_id, count(*) AS filings,
+                count(DISTINCT CASE WHEN client_name IS NOT NULL AND {_key('client_name')} <> '' THEN {_key('client_name')} END)
+                  AS organizations, min(filing_year) AS first_year, max(filing_year) AS last_year
+         FROM fslice WHERE registrant_id IS NOT NULL GROUP BY 1),
+tagged AS (SELECT registrant_id, count(*) AS n FROM aslice WHERE len(topics) > 0 GROUP BY 1)
+SELECT base.*, coalesce(tagged.n, 0) AS topic_activities FROM base LEFT JOIN tagged USING (registrant_id)"""
+
+TOPIC_TREND_YEARLY_SQL = f"""WITH {_SLICES},
+grid AS (SELECT topic_key, y::INTEGER AS filing_year FROM (SELECT DISTINCT topic_key FROM topic_dictionary), range(1999, 2027) t(y)),
+hits AS (SELECT t.topic_key, s.filing_year, s.filing_uuid, s.client_id
+         FROM aslice s, (SELECT DISTINCT topic_key FROM topic_dictionary) t WHERE list_contains(s.topics, t.topic_key)),
+cnt AS (SELECT topic_key, filing_year, count(*) AS a, count(DISTINCT filing_uuid) AS f, count(DISTINCT client_id) AS c
+        FROM hits GROUP BY 1, 2),
+totals AS (SELECT filing_year, count(*) AS n FROM aslice GROUP BY 1)
+SELECT grid.topic_key, grid.filing_year,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.a, 0) END AS activities,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.f, 0) END AS filings,
+       CASE WHEN cov.y IS NOT NULL THEN coalesce(cnt.c, 0) END AS clients,
+       CASE WHEN cov.y IS NOT NULL AND totals.n > 0 THEN coalesce(cnt.a, 0) / totals.n END AS share
+FROM grid LEFT JOIN cnt USING (topic_key, filing_year) LEFT JOIN totals USING (filing_year)
+LEFT JOIN cov ON cov.y = grid.filing_year"""
+
+TOPIC_LOBBYISTS_SQL = f"""WITH {_TAGS},
+bridge AS (SELECT activity_id, l.lobbyist.id AS lobbyist_id, l.covered_position AS covered_position
+           FROM (SELECT activity_id, unnest(lobbyists) AS l FROM acts) WHERE l.lobbyist.id IS NOT NULL),
+per AS (SELECT t.topic_key, b.lobbyist_id, count(DISTINCT t.activity_id) AS activities,
+               bool_or(trim(b.covered_position) <> '' AND upper(trim(b.covered_position)) <> 'N/A') AS former
+        FROM tags t JOIN bridge b ON b.activity_id = t.activity_id GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic_key ORDER BY activities DESC, lobbyist_id) AS INTEGER) AS rank
+           FROM per),
+people AS ({EXTRACT_LOBBYISTS_SQL})
+SELECT r.topic_key, r.rank, r.lobbyist_id, p.last_name, p.first_name, r.activities, coalesce(r.former, false) AS former_official
+FROM ranked r LEFT JOIN people p ON p.lobbyist_id = r.lobbyist_id WHERE r.rank <= 10"""
+
+STALE_CLIENT_SURROGATES_SQL = f"""WITH {_FILINGS}, {_CLIENTS},
+real AS (SELECT name_norm, list_sort(list(client_id)) AS real_ids FROM clients WHERE client_id > 0 AND name_norm <> ''
+         GROUP BY 1),
+pointing AS (SELECT client_id, count(*) AS n FROM filings WHERE client_id < 0 GROUP BY 1)
+SELECT c.client_id AS surrogate_id, c.name_norm, real.real_ids, coalesce(pointing.n, 0) AS filings_pointing
+FROM clients c JOIN real USING (name_norm) LEFT JOIN pointing ON pointing.client_id = c.client_id
+WHERE c.client_id < 0 AND c.name_norm <> ''"""
+
+REGISTRANT_HOUSE_ID_CONFLICTS_SQL = f"""WITH rows AS (
+  SELECT registrant.id AS registrant_id, {_int_id('registrant.house_registrant_id')} AS house_id, run_no, page_no, position
+  FROM filing_arrivals WHERE registrant.id IS NOT NULL),
+kept AS (SELECT registrant_id, arg_min_null(house_id, (run_no, page_no, -position)) AS kept_house_id FROM rows GROUP BY 1),
+per AS (SELECT registrant_id, list_sort(list_distinct(list(house_id) FILTER (WHERE house_id IS NOT NULL))) AS house_ids,
+               count(DISTINCT (run_no, page_no, position)) AS arrivals FROM rows GROUP BY 1)
+SELECT per.registrant_id, kept.kept_house_id, per.house_ids, per.arrivals
+FROM per JOIN kept USING (registrant_id) WHERE len(per.house_ids) >= 2"""
+
+_BACKFILL_FILINGS = _FILINGS.replace("FROM filing_arrivals WHERE", "FROM bf WHERE").replace("latest AS", "latest_bf AS").replace(
+    "FROM latest)", "FROM latest_bf)").replace("filings AS", "stored AS")
+_INCREMENTAL_FILINGS = _FILINGS.replace("FROM filing_arrivals WHERE", "FROM inc WHERE").replace("latest AS", "latest_inc AS").replace(
+    "FROM latest)", "FROM latest_inc)").replace("filings AS", "batch AS")
+
+UPSERT_FILINGS_SQL = f"""WITH bf AS (SELECT * FROM filing_arrivals WHERE run_no IN (SELECT run_no FROM page_log WHERE run_kind = 'backfill')),
+inc AS (SELECT * FROM filing_arrivals WHERE run_no IN (SELECT run_no FROM page_log WHERE run_kind = 'incremental')),
+{_BACKFILL_FILINGS}, {_INCREMENTAL_FILINGS},
+merged AS (SELECT * FROM batch UNION ALL SELECT * FROM stored WHERE filing_uuid NOT IN (SELECT filing_uuid FROM batch))
+SELECT filing_uuid, filing_type, filing_year, filing_period, dt_posted, termination_date, income, expenses, registrant_id,
+       client_id FROM merged"""
+
+UPSERT_REGISTRANTS_SQL = f"""WITH rows AS (
+  SELECT registrant.id AS registrant_id, {_int_id('registrant.house_registrant_id')} AS house_id, run_no, page_no, position,
+         registrant.name AS name, registrant.city AS city, registrant.state AS state,
+         {_clock('registrant.dt_updated')} AS dt_updated
+  FROM filing_arrivals WHERE registrant.id IS NOT NULL)
+SELECT registrant_id, arg_min_null(house_id, (run_no, page_no, -position)) AS house_registrant_id,
+       arg_max_null(name, (run_no, page_no, position)) AS name, {_key('arg_max_null(name, (run_no, page_no, position))')} AS name_norm,
+       arg_max_null(city, (run_no, page_no, position)) AS city, arg_max_null(state, (run_no, page_no, position)) AS state,
+       arg_max_null(dt_updated, (run_no, page_no, position)) AS dt_updated
+FROM rows GROUP BY registrant_id"""
+
 REFERENCE_SQL = {
     "extract_filings": EXTRACT_FILINGS_SQL,
     "extract_activities": EXTRACT_ACTIVITIES_SQL,
@@ -450,4 +525,11 @@ REFERENCE_SQL = {
     "new_orgs_by_year": NEW_ORGS_BY_YEAR_SQL,
     "topic_cooccurrence": TOPIC_COOCCURRENCE_SQL,
     "entity_topic_year": ENTITY_TOPIC_YEAR_SQL,
+    "registrant_portfolio": REGISTRANT_PORTFOLIO_SQL,
+    "topic_trend_yearly": TOPIC_TREND_YEARLY_SQL,
+    "topic_lobbyists": TOPIC_LOBBYISTS_SQL,
+    "stale_client_surrogates": STALE_CLIENT_SURROGATES_SQL,
+    "registrant_house_id_conflicts": REGISTRANT_HOUSE_ID_CONFLICTS_SQL,
+    "upsert_filings": UPSERT_FILINGS_SQL,
+    "upsert_registrants": UPSERT_REGISTRANTS_SQL,
 }

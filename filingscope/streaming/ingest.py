@@ -62,7 +62,3 @@ def stream_store(spark: SparkSession, source: str, root: str, dictionary: TopicD
     if latest is None:
         raise RuntimeError("the stream committed no store version")
     return latest
-
-
-def stored(spark: SparkSession, folder: str):
-    return read_store(spark, folder)

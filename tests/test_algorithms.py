@@ -4,7 +4,6 @@ import random
 import statistics
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from filingscope.operators.graph import connected_components, star_edges, weighted_pagerank_bipartite
 from filingscope.operators.similarity import near_duplicate_descriptions

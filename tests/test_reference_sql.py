@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from filingscope.plans import ingest, reports, slices, tables, topics
+from filingscope.plans import graphs, ingest, reports, slices, tables, topics
 from filingscope.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
@@ -50,6 +50,13 @@ JOBS = {
     "new_orgs_by_year": reports.new_orgs_by_year,
     "topic_cooccurrence": topics.topic_cooccurrence,
     "entity_topic_year": reports.entity_topic_year,
+    "registrant_portfolio": reports.registrant_portfolio,
+    "topic_trend_yearly": reports.topic_trend_yearly,
+    "topic_lobbyists": reports.topic_lobbyists,
+    "stale_client_surrogates": graphs.stale_client_surrogates,
+    "registrant_house_id_conflicts": graphs.registrant_house_id_conflicts,
+    "upsert_filings": ingest.upsert_filings,
+    "upsert_registrants": ingest.upsert_registrants,
 }
 TABLES = ("filing_arrivals", "page_log", "ingest_progress", "topic_dictionary")
 

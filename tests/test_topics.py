@@ -1,7 +1,6 @@
 """Keyword matching, strip patterns and tagging on small hand-built activities."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from filingscope.functions.text import code, keyword_pattern, phrase, term
 from filingscope.operators.topics import Topic, TopicDictionary, match_keywords, tag_topics, topic_counts

@@ -9,36 +9,37 @@ from ..operators.topics import topic_counts
 from ..schemas import FILINGS_COLUMNS
 from ..session import new_work_dir
 from ..sources.landed import stream_path, table_path
-from ..sources.store import read_store, read_tags
-from ..streaming.ingest import stream_store
-from ..streaming.pages import run_report, stream_page_counts
+from ..streaming.ingest import current_store, stream_store
+from ..streaming.pages import current_pages, run_report, stream_page_counts
 from .context import contract, landed
 
 
 def stream_ingest_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream-merge all landed filings; the final filings table."""
     root = new_work_dir(spark, "stream-ingest")
-    latest = stream_store(spark, stream_path(table_path(folder, "filing_arrivals")), root)
-    filings = contract(read_store(spark, latest).filings, FILINGS_COLUMNS)
+    stream_store(spark, stream_path(table_path(folder, "filing_arrivals")), root)
+    filings = contract(current_store(spark, root)[0].filings, FILINGS_COLUMNS)
     return filings.select("filing_uuid", "dt_posted", "income", "expenses", "registrant_id", "client_id")
 
 
 def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Topic counts kept current while filings land, each filing at its latest version."""
     root = new_work_dir(spark, "stream-topics")
-    latest = stream_store(spark, stream_path(table_path(folder, "filing_arrivals")), root, landed(spark, folder).dictionary)
-    return topic_counts(read_tags(spark, latest))
+    stream_store(spark, stream_path(table_path(folder, "filing_arrivals")), root, landed(spark, folder).dictionary)
+    return topic_counts(current_store(spark, root)[1])
 
 
 def stream_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First appearance of each organization, maintained while filings land."""
     root = new_work_dir(spark, "stream-first-seen")
-    store = read_store(spark, stream_store(spark, stream_path(table_path(folder, "filing_arrivals")), root))
+    stream_store(spark, stream_path(table_path(folder, "filing_arrivals")), root)
+    store = current_store(spark, root)[0]
     return org_first_seen(store.filings, store.clients)
 
 
 def stream_page_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run page monitor over the streamed page log."""
     root = new_work_dir(spark, "stream-pages")
-    per_page = spark.read.parquet(stream_page_counts(spark, stream_path(table_path(folder, "page_log")), root))
+    stream_page_counts(spark, stream_path(table_path(folder, "page_log")), root)
+    per_page = current_pages(spark, root)
     return run_report(per_page, landed(spark, folder).arrivals)

@@ -1,64 +1,95 @@
-"""Streaming ingest: merge landed filings into the normalized store as they arrive.
+"""Streaming ingest: land filings into the normalized store as they arrive.
 
 Arrivals are read with Structured Streaming from a folder of landed Parquet
-files and each micro-batch is merged with ``foreachBatch``. The merge keeps,
-per key, the latest arrival by (run, page, position), so the result does not
-depend on how the files are split into batches, and a replayed batch (after
-a restart, the checkpoint replays an uncommitted batch) changes nothing.
-No watermark is used: a late, older filing is merged like any other, and a
-backfilled year can still move an organization's debut earlier.
+files. Each micro-batch (``foreachBatch``) flattens only its own rows into
+the seven tables plus tags and writes them as a delta, so a batch costs
+time in proportion to the batch, not to the store. The current store is
+resolved on read: per key the latest arrival by (run, page, position) wins,
+and children follow the winning version of their filing, taken from one
+delta only. That resolution is order-independent, so any split into
+batches, a replayed batch or a restart (the checkpoint replays the
+uncommitted batch) gives the same tables. No watermark is used: a late,
+older filing is merged like any other, and a backfilled year can still move
+an organization's debut earlier.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
-from ..operators.flatten import build_store
-from ..operators.merge import merge_store, replace_tags
+from ..operators.flatten import TABLE_NAMES, Store, build_store, merge_registrant_rows
+from ..operators.latest import latest_per_key
 from ..operators.topics import TopicDictionary, tag_topics
-from ..sources.store import read_store, read_tags, write_store
-from .versioned import commit, latest_committed, version_path
+from ..sources.store import write_store
+from .versioned import commit, committed_batches, delta_path
 
 
-def merge_micro_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-                      dictionary: TopicDictionary | None) -> None:
-    """Merge one micro-batch into the newest committed store version and commit a new version."""
+def write_delta(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                dictionary: TopicDictionary | None) -> None:
+    """Flatten one micro-batch into a delta of the seven tables (and tags), then commit it."""
     batch = batch.persist()
     try:
-        prev = latest_committed(spark, root, below=batch_id)
-        new = build_store(batch)
-        new_tags = tag_topics(new.activities, dictionary) if dictionary is not None else None
-        if prev is None:
-            store, tags = new, new_tags
-        else:
-            current = read_store(spark, prev)
-            store = merge_store(current, new)
-            tags = None
-            if dictionary is not None:
-                tags = replace_tags(read_tags(spark, prev), store.activities, new_tags)
-        write_store(store, version_path(root, batch_id), tags)
+        store = build_store(batch)
+        stamp = F.lit(batch_id).cast("bigint")
+        stamped = Store(*[df.withColumn("_batch", stamp) for df in store])
+        tags = None if dictionary is None else tag_topics(store.activities, dictionary).withColumn("_batch", stamp)
+        write_store(stamped, delta_path(root, batch_id), tags)
         commit(spark, root, batch_id)
     finally:
         batch.unpersist()
 
 
+def _union(spark: SparkSession, root: str, table: str, batches: list[int]) -> DataFrame:
+    return spark.read.parquet(*[f"{delta_path(root, b)}/{table}" for b in batches])
+
+
+def _winning_children(children: DataFrame, winners: DataFrame) -> DataFrame:
+    return children.join(winners, ["filing_uuid", "_version", "_batch"], "left_semi")
+
+
+def current_store(spark: SparkSession, root: str) -> tuple[Store, DataFrame | None]:
+    """The store (and tags, when tagged) resolved from every committed delta."""
+    batches = committed_batches(spark, root)
+    if not batches:
+        raise RuntimeError("the stream committed no batch")
+    t = {name: _union(spark, root, name, batches) for name in TABLE_NAMES}
+    # Ties on the version (one arrival landed in two batches) go to the earlier batch.
+    filings = latest_per_key(t["filings"], ["filing_uuid"], order=("_version", -F.col("_batch")))
+    winners = filings.select("filing_uuid", "_version", "_batch")
+    store = Store(
+        registrants=merge_registrant_rows(t["registrants"].drop("_batch")),
+        clients=latest_per_key(t["clients"], ["client_id"], order=("_version", -F.col("_batch"))).drop("_batch"),
+        filings=filings.drop("_batch"),
+        activities=_winning_children(t["lobbying_activities"], winners).drop("_batch"),
+        entities=_winning_children(t["activity_government_entities"], winners).drop("_batch"),
+        lobbyists=latest_per_key(t["lobbyists"], ["lobbyist_id"], order=("_version", -F.col("_batch"))).drop("_batch"),
+        activity_lobbyists=_winning_children(t["activity_lobbyists"], winners).drop("_batch"),
+    )
+    try:
+        all_tags = _union(spark, root, "activity_topics", batches)
+    except AnalysisException:
+        # Deltas written without a dictionary carry no tag table.
+        return store, None
+    return store, _winning_children(all_tags, winners).drop("_batch")
+
+
 def stream_store(spark: SparkSession, source: str, root: str, dictionary: TopicDictionary | None = None,
                  files_per_batch: int = 1) -> str:
-    """Run the ingest stream over everything landed in ``source`` and return the newest store folder.
+    """Run the ingest stream over everything landed in ``source``; returns ``root``.
 
-    ``root`` holds the checkpoint and the store versions; calling again with
-    the same root resumes where the previous run stopped.
+    ``root`` holds the checkpoint and the deltas; calling again with the same
+    root resumes where the previous run stopped. Read the result with
+    ``current_store(spark, root)``.
     """
     stream = (spark.readStream.schema(schemas.ARRIVAL).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: merge_micro_batch(spark, root, df, bid, dictionary))
+             .foreachBatch(lambda df, bid: write_delta(spark, root, df, bid, dictionary))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    latest = latest_committed(spark, root)
-    if latest is None:
-        raise RuntimeError("the stream committed no store version")
-    return latest
+    return root

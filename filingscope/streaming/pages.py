@@ -1,9 +1,10 @@
 """Streaming page monitor: per-run page counts, refetches and count mismatches as pages land.
 
 A stateful streaming aggregation keeps, per (run, page), the number of
-fetch rows and the largest reported result count; each micro-batch's
-updated groups are merged into a versioned per-page table. The per-run
-report joins that table with the filings actually landed per page.
+fetch rows and the largest reported result count; each micro-batch writes
+the groups it updated as a delta. The current per-page table is the newest
+delta's row for every page; the per-run report joins it with the filings
+actually landed per page.
 """
 
 from __future__ import annotations
@@ -13,33 +14,35 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.latest import latest_per_key
-from .versioned import commit, latest_committed, version_path
+from .versioned import commit, committed_batches, delta_path
 
 
-def _merge_pages(spark: SparkSession, root: str, updates: DataFrame, batch_id: int) -> None:
-    prev = latest_committed(spark, root, below=batch_id)
-    rows = updates.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-    if prev is not None:
-        rows = spark.read.parquet(prev).unionByName(rows)
-    merged = latest_per_key(rows, ["run_no", "page_no"], order=("_batch",))
-    merged.write.mode("overwrite").parquet(version_path(root, batch_id))
+def _write_pages(spark: SparkSession, root: str, updates: DataFrame, batch_id: int) -> None:
+    updates.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        delta_path(root, batch_id))
     commit(spark, root, batch_id)
 
 
 def stream_page_counts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> str:
-    """Run the page-log stream over ``source``; returns the folder of the per-page table."""
+    """Run the page-log stream over ``source``; returns ``root`` (read it with ``current_pages``)."""
     stream = spark.readStream.schema(schemas.PAGE_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     per_page = stream.groupBy("run_no", "page_no").agg(
         F.count(F.lit(1)).alias("log_rows"), F.max("n_results").alias("max_n"))
     query = (per_page.writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: _merge_pages(spark, root, df, bid))
+             .foreachBatch(lambda df, bid: _write_pages(spark, root, df, bid))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = latest_committed(spark, root)
-    if latest is None:
+    return root
+
+
+def current_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per (run, page): the newest committed counts."""
+    batches = committed_batches(spark, root)
+    if not batches:
         raise RuntimeError("the page stream committed nothing")
-    return latest
+    rows = spark.read.parquet(*[delta_path(root, b) for b in batches])
+    return latest_per_key(rows, ["run_no", "page_no"], order=("_batch",)).drop("_batch")
 
 
 def run_report(per_page: DataFrame, arrivals: DataFrame) -> DataFrame:

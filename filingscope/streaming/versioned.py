@@ -1,10 +1,12 @@
-"""Versioned tables for micro-batch merges that survive restarts and replays.
-
-Each micro-batch writes a complete new version to a folder named after its
-batch id, then appends a row to a small commit log. A batch reads the
-newest version committed *before* its own id, so a retried batch id
-recomputes exactly the same output, and a crash between writing and
-committing leaves the previous version in force.
+"""Delta folders with a commit log, for micro-batch outputs that survive restarts and replays.
+
+Each micro-batch writes only its own delta to a folder named after its batch
+id (overwritten if the batch is retried), then appends the id to a small
+commit log. Readers take the deltas of committed ids only, so a crash
+between writing and committing leaves no trace, and a replayed batch
+rewrites the same folder. Because every consumer resolves the deltas by
+arrival order (the latest arrival wins a key), the order in which deltas
+were written does not matter.
 """
 
 from __future__ import annotations
@@ -18,22 +20,19 @@ def log_path(root: str) -> str:
     return f"{root}/_commits"
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root}/versions/batch={batch_id}"
+def delta_path(root: str, batch_id: int) -> str:
+    return f"{root}/deltas/batch={batch_id}"
 
 
-def latest_committed(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    """Folder of the newest committed version (optionally with a batch id below ``below``)."""
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Committed batch ids (a handful of numbers: one per micro-batch)."""
     try:
         log = spark.read.parquet(log_path(root))
     except AnalysisException:
-        return None
-    if below is not None:
-        log = log.filter(F.col("batch_id") < below)
-    row = log.agg(F.max("batch_id").alias("b")).collect()[0]
-    return None if row["b"] is None else version_path(root, int(row["b"]))
+        return []
+    return sorted(r["batch_id"] for r in log.select("batch_id").distinct().collect())
 
 
 def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Record that the version of ``batch_id`` is completely written."""
+    """Record that the delta of ``batch_id`` is completely written."""
     spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(log_path(root))

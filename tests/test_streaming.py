@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from filingscope.operators.flatten import TABLE_NAMES, build_store, public_columns
 from filingscope.operators.topics import load_dictionary, tag_topics, topic_counts
 from filingscope.sources.landed import read_arrivals, read_topic_dictionary
-from filingscope.sources.store import read_store, read_tags
-from filingscope.streaming.ingest import stream_store
+from filingscope.streaming.ingest import current_store, stream_store
 
 
 def snapshot(store):
@@ -34,9 +33,9 @@ def test_stream_in_parts_with_restart_equals_batch(spark, small):
     land_in_parts(arrivals, source, parts[:2])
     stream_store(spark, source, root, dictionary)
     land_in_parts(arrivals, source, parts[2:] + [parts[0]])
-    latest = stream_store(spark, source, root, dictionary)
-    streamed = read_store(spark, latest)
+    stream_store(spark, source, root, dictionary)
+    streamed, tags = current_store(spark, root)
     assert snapshot(streamed) == snapshot(build_store(arrivals))
     expected = {r.topic_key: r.activities for r in topic_counts(tag_topics(build_store(arrivals).activities, dictionary)).collect()}
-    got = {r.topic_key: r.activities for r in topic_counts(read_tags(spark, latest)).collect()}
+    got = {r.topic_key: r.activities for r in topic_counts(tags).collect()}
     assert got == expected and expected

@@ -16,7 +16,7 @@ from ..operators import coverage, flatten, merge
 from ..operators.flatten import Store, build_store
 from ..schemas import CLIENTS_COLUMNS, FILINGS_COLUMNS, LOBBYISTS_COLUMNS
 from ..session import new_work_dir
-from ..sources.landed import arrivals_of_kind
+from ..sources.landed import arrivals_of_kind, posted_since
 from ..sources.store import read_store, write_store, write_table
 from .context import contract, landed
 from .publish import publish
@@ -98,7 +98,7 @@ def _store_and_batch(ctx, since: str | None = None):
     stored = arrivals_of_kind(ctx.arrivals, ctx.page_log, "backfill")
     batch = arrivals_of_kind(ctx.arrivals, ctx.page_log, "incremental")
     if since is not None:
-        batch = batch.filter(wall_clock(F.col("dt_posted")) >= F.lit(since).cast("timestamp_ntz"))
+        batch = posted_since(batch, since)
     return stored, batch
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.parse import amount_decimal, wall_clock
@@ -28,6 +29,39 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+# Page envelope of the filings service: total count, next link and the filings of the page.
+def _page_schema() -> T.StructType:
+    filing = T.StructType([f for f in schemas.ARRIVAL.fields if f.name not in schemas.ARRIVAL_ORDER])
+    return T.StructType([T.StructField("count", T.LongType()), T.StructField("next", T.StringType()),
+                         T.StructField("results", T.ArrayType(filing))])
+
+
+# Landed page files are named run=<run>/page-<page>.json.
+PAGE_FILE_PATTERN = r"run=(\d+)/page-(\d+)\.json$"
+
+
+def read_filing_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON page envelopes to one row per filing, in the arrival schema.
+
+    Run and page numbers come from each file's path, the position from the
+    filing's place in the page's ``results`` list, so arrival order survives
+    the read. Every nested field is declared; unknown keys are ignored and
+    absent ones become NULL.
+    """
+    pages = spark.read.schema(_page_schema()).option("multiLine", "true").json(path)
+    file_path = F.col("_metadata.file_path")
+    rows = pages.select(
+        F.regexp_extract(file_path, PAGE_FILE_PATTERN, 1).cast("bigint").alias("run_no"),
+        F.regexp_extract(file_path, PAGE_FILE_PATTERN, 2).cast("int").alias("page_no"),
+        F.posexplode("results").alias("position", "f"))
+    return rows.select("run_no", "page_no", F.col("position").cast("int").alias("position"), "f.*")
+
+
+def posted_since(arrivals: DataFrame, since: str) -> DataFrame:
+    """Arrivals whose written posting time is at or after ``since`` (no zone); NULL times excluded."""
+    return arrivals.filter(wall_clock(F.col("dt_posted")) >= F.lit(since).cast("timestamp_ntz"))
+
+
 def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Landed filings, one row per arrival, under the declared nested schema."""
     return spark.read.schema(schemas.ARRIVAL).parquet(table_path(folder, "filing_arrivals"))

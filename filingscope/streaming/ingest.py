@@ -8,7 +8,8 @@ resolved on read: per key the latest arrival by (run, page, position) wins,
 and children follow the winning version of their filing, taken from one
 delta only. That resolution is order-independent, so any split into
 batches, a replayed batch or a restart (the checkpoint replays the
-uncommitted batch) gives the same tables. No watermark is used: a late,
+uncommitted batch) gives the same tables. Every ``compact_every`` batches
+the deltas are folded into a snapshot by the same rule, so reads stay short. No watermark is used: a late,
 older filing is merged like any other, and a backfilled year can still move
 an organization's debut earlier.
 """
@@ -24,12 +25,16 @@ from ..operators.flatten import TABLE_NAMES, Store, build_store, merge_registran
 from ..operators.latest import latest_per_key
 from ..operators.topics import TopicDictionary, tag_topics
 from ..sources.store import write_store
-from .versioned import commit, committed_batches, delta_path
+from .versioned import (commit, committed_batches, delta_path, latest_snapshot, record_snapshot,
+                        snapshot_path)
 
 
 def write_delta(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-                dictionary: TopicDictionary | None) -> None:
-    """Flatten one micro-batch into a delta of the seven tables (and tags), then commit it."""
+                dictionary: TopicDictionary | None, compact_every: int = 0) -> None:
+    """Flatten one micro-batch into a delta of the seven tables (and tags), then commit it.
+
+    Every ``compact_every`` batches the deltas so far are folded into a snapshot.
+    """
     batch = batch.persist()
     try:
         store = build_store(batch)
@@ -40,44 +45,75 @@ def write_delta(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
         commit(spark, root, batch_id)
     finally:
         batch.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, root)
 
 
-def _union(spark: SparkSession, root: str, table: str, batches: list[int]) -> DataFrame:
-    return spark.read.parquet(*[f"{delta_path(root, b)}/{table}" for b in batches])
+def _sources(spark: SparkSession, root: str) -> list[str]:
+    """Folders to resolve: the newest snapshot, then the committed deltas after it."""
+    through = latest_snapshot(spark, root)
+    batches = [b for b in committed_batches(spark, root) if through is None or b > through]
+    folders = [] if through is None else [snapshot_path(root, through)]
+    folders += [delta_path(root, b) for b in batches]
+    if not folders:
+        raise RuntimeError("the stream committed no batch")
+    return folders
+
+
+def _union(spark: SparkSession, folders: list[str], table: str) -> DataFrame:
+    return spark.read.parquet(*[f"{f}/{table}" for f in folders])
 
 
 def _winning_children(children: DataFrame, winners: DataFrame) -> DataFrame:
     return children.join(winners, ["filing_uuid", "_version", "_batch"], "left_semi")
 
 
-def current_store(spark: SparkSession, root: str) -> tuple[Store, DataFrame | None]:
-    """The store (and tags, when tagged) resolved from every committed delta."""
-    batches = committed_batches(spark, root)
-    if not batches:
-        raise RuntimeError("the stream committed no batch")
-    t = {name: _union(spark, root, name, batches) for name in TABLE_NAMES}
+def _resolve(spark: SparkSession, folders: list[str]) -> tuple[Store, DataFrame | None]:
+    """Resolve deltas by arrival order, keeping ``_batch`` so the result can be folded again."""
+    t = {name: _union(spark, folders, name) for name in TABLE_NAMES}
     # Ties on the version (one arrival landed in two batches) go to the earlier batch.
-    filings = latest_per_key(t["filings"], ["filing_uuid"], order=("_version", -F.col("_batch")))
+    order = ("_version", -F.col("_batch"))
+    filings = latest_per_key(t["filings"], ["filing_uuid"], order=order)
     winners = filings.select("filing_uuid", "_version", "_batch")
+    regs = t["registrants"]
     store = Store(
-        registrants=merge_registrant_rows(t["registrants"].drop("_batch")),
-        clients=latest_per_key(t["clients"], ["client_id"], order=("_version", -F.col("_batch"))).drop("_batch"),
-        filings=filings.drop("_batch"),
-        activities=_winning_children(t["lobbying_activities"], winners).drop("_batch"),
-        entities=_winning_children(t["activity_government_entities"], winners).drop("_batch"),
-        lobbyists=latest_per_key(t["lobbyists"], ["lobbyist_id"], order=("_version", -F.col("_batch"))).drop("_batch"),
-        activity_lobbyists=_winning_children(t["activity_lobbyists"], winners).drop("_batch"),
+        registrants=merge_registrant_rows(regs.drop("_batch")).withColumn("_batch", F.lit(0).cast("bigint")),
+        clients=latest_per_key(t["clients"], ["client_id"], order=order),
+        filings=filings,
+        activities=_winning_children(t["lobbying_activities"], winners),
+        entities=_winning_children(t["activity_government_entities"], winners),
+        lobbyists=latest_per_key(t["lobbyists"], ["lobbyist_id"], order=order),
+        activity_lobbyists=_winning_children(t["activity_lobbyists"], winners),
     )
     try:
-        all_tags = _union(spark, root, "activity_topics", batches)
+        all_tags = _union(spark, folders, "activity_topics")
     except AnalysisException:
         # Deltas written without a dictionary carry no tag table.
         return store, None
-    return store, _winning_children(all_tags, winners).drop("_batch")
+    return store, _winning_children(all_tags, winners)
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold the newest snapshot and every committed delta into a new snapshot.
+
+    The snapshot keeps each row's version and batch, so later deltas resolve
+    against it exactly as against the deltas it replaces; it is written to a
+    new folder and recorded only once complete.
+    """
+    through = max(committed_batches(spark, root))
+    store, tags = _resolve(spark, _sources(spark, root))
+    write_store(store, snapshot_path(root, through), tags)
+    record_snapshot(spark, root, through)
+
+
+def current_store(spark: SparkSession, root: str) -> tuple[Store, DataFrame | None]:
+    """The store (and tags, when tagged) resolved from the newest snapshot and later deltas."""
+    store, tags = _resolve(spark, _sources(spark, root))
+    return Store(*[df.drop("_batch") for df in store]), None if tags is None else tags.drop("_batch")
 
 
 def stream_store(spark: SparkSession, source: str, root: str, dictionary: TopicDictionary | None = None,
-                 files_per_batch: int = 1) -> str:
+                 files_per_batch: int = 1, compact_every: int = 20) -> str:
     """Run the ingest stream over everything landed in ``source``; returns ``root``.
 
     ``root`` holds the checkpoint and the deltas; calling again with the same
@@ -87,7 +123,7 @@ def stream_store(spark: SparkSession, source: str, root: str, dictionary: TopicD
     stream = (spark.readStream.schema(schemas.ARRIVAL).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: write_delta(spark, root, df, bid, dictionary))
+             .foreachBatch(lambda df, bid: write_delta(spark, root, df, bid, dictionary, compact_every))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .start())

@@ -24,6 +24,26 @@ def delta_path(root: str, batch_id: int) -> str:
     return f"{root}/deltas/batch={batch_id}"
 
 
+def snapshot_path(root: str, through: int) -> str:
+    return f"{root}/snapshots/through={through}"
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Batch id up to which the newest completed snapshot folds all deltas, if any."""
+    try:
+        log = spark.read.parquet(f"{root}/_snapshots")
+    except AnalysisException:
+        return None
+    row = log.agg(F.max("through").alias("t")).collect()[0]
+    return None if row["t"] is None else int(row["t"])
+
+
+def record_snapshot(spark: SparkSession, root: str, through: int) -> None:
+    """Record that the snapshot folding deltas up to ``through`` is completely written."""
+    spark.range(1).select(F.lit(through).cast("bigint").alias("through")).write.mode("append").parquet(
+        f"{root}/_snapshots")
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Committed batch ids (a handful of numbers: one per micro-batch)."""
     try:

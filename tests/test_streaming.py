@@ -31,11 +31,12 @@ def test_stream_in_parts_with_restart_equals_batch(spark, small):
     root = os.path.join(work, "stream")
     dictionary = load_dictionary(read_topic_dictionary(spark, small))
     land_in_parts(arrivals, source, parts[:2])
-    stream_store(spark, source, root, dictionary)
+    stream_store(spark, source, root, dictionary, compact_every=2)
     land_in_parts(arrivals, source, parts[2:] + [parts[0]])
-    stream_store(spark, source, root, dictionary)
+    stream_store(spark, source, root, dictionary, compact_every=2)
     streamed, tags = current_store(spark, root)
     assert snapshot(streamed) == snapshot(build_store(arrivals))
     expected = {r.topic_key: r.activities for r in topic_counts(tag_topics(build_store(arrivals).activities, dictionary)).collect()}
     got = {r.topic_key: r.activities for r in topic_counts(tags).collect()}
     assert got == expected and expected
+    assert os.path.isdir(os.path.join(root, "snapshots"))

@@ -486,6 +486,89 @@ SELECT registrant_id, arg_min_null(house_id, (run_no, page_no, -position)) AS ho
        arg_max_null(dt_updated, (run_no, page_no, position)) AS dt_updated
 FROM rows GROUP BY registrant_id"""
 
+STREAM_INGEST_FILINGS_SQL = f"""WITH {_FILINGS}
+SELECT filing_uuid, dt_posted, income, expenses, registrant_id, client_id FROM filings"""
+
+STREAM_TOPIC_COUNTS_SQL = TOPIC_COUNTS_SQL
+
+STREAM_FIRST_SEEN_SQL = ORG_FIRST_SEEN_SQL
+
+_KINDS = """bf AS (SELECT * FROM filing_arrivals WHERE run_no IN (SELECT run_no FROM page_log WHERE run_kind = 'backfill')),
+inc AS (SELECT * FROM filing_arrivals WHERE run_no IN (SELECT run_no FROM page_log WHERE run_kind = 'incremental'))"""
+
+UPSERT_CLIENTS_SQL = f"""WITH {_KINDS},
+{_CLIENTS.replace("FROM filing_arrivals", "FROM bf").replace("clients AS", "stored AS", 1)},
+{_CLIENTS.replace("FROM filing_arrivals", "FROM inc").replace("clients AS", "batch AS", 1)},
+merged AS (SELECT * FROM batch UNION ALL SELECT * FROM stored WHERE client_id NOT IN (SELECT client_id FROM batch))
+SELECT client_id, name, name_norm, state, country, client_government_entity, effective_date FROM merged"""
+
+UPSERT_LOBBYISTS_SQL = f"""WITH {_KINDS},
+stored AS ({EXTRACT_LOBBYISTS_SQL.replace("FROM filing_arrivals", "FROM bf")}),
+batch AS ({EXTRACT_LOBBYISTS_SQL.replace("FROM filing_arrivals", "FROM inc")}),
+merged AS (SELECT * FROM batch UNION ALL SELECT * FROM stored WHERE lobbyist_id NOT IN (SELECT lobbyist_id FROM batch))
+SELECT lobbyist_id, first_name, last_name, name_norm FROM merged"""
+
+INGEST_SINCE_SQL = f"""WITH {_KINDS.replace("run_kind = 'incremental'))", "run_kind = 'incremental')" + chr(10) + "  AND " + _clock('dt_posted') + " >= TIMESTAMP '2026-12-01 00:00:00')")},
+{_BACKFILL_FILINGS}, {_INCREMENTAL_FILINGS},
+merged AS (SELECT * FROM batch UNION ALL SELECT * FROM stored WHERE filing_uuid NOT IN (SELECT filing_uuid FROM batch))
+SELECT filing_uuid, filing_type, filing_year, filing_period, dt_posted, income, expenses, registrant_id, client_id
+FROM merged"""
+
+INGEST_BACKFILL_SQL = f"""WITH done AS (
+  SELECT DISTINCT TRY_CAST(split_part(key, '_', -1) AS INTEGER) AS y FROM ingest_progress
+  WHERE starts_with(key, 'backfill_done_') AND value = '1'),
+runs AS (SELECT DISTINCT run_no FROM page_log WHERE run_kind = 'backfill' AND filing_year BETWEEN 1999 AND 2026
+         AND filing_year NOT IN (SELECT y FROM done WHERE y IS NOT NULL)),
+bf AS (SELECT * FROM filing_arrivals WHERE run_no IN (SELECT run_no FROM runs)),
+{_BACKFILL_FILINGS}
+SELECT * FROM stored"""
+
+CLIENT_CHANGE_HISTORY_SQL = f"""WITH rows AS (
+  SELECT DISTINCT {_client_id('client.id', 'client.name')} AS client_id, run_no, page_no, position,
+         client.client_government_entity AS client_government_entity, client.country AS country,
+         client.general_description AS general_description, client.name AS name, client.state AS state
+  FROM filing_arrivals WHERE client IS NOT NULL),
+w AS (
+  SELECT *, lag(struct_pack(client_government_entity, country, general_description, name, state))
+              OVER (PARTITION BY client_id ORDER BY run_no, page_no, position) AS p,
+         row_number() OVER (PARTITION BY client_id ORDER BY run_no, page_no, position) AS rn
+  FROM rows WHERE client_id IS NOT NULL),
+d AS (
+  SELECT *, list_filter([
+      CASE WHEN p.client_government_entity IS DISTINCT FROM client_government_entity THEN 'client_government_entity' END,
+      CASE WHEN p.country IS DISTINCT FROM country THEN 'country' END,
+      CASE WHEN p.general_description IS DISTINCT FROM general_description THEN 'general_description' END,
+      CASE WHEN p.name IS DISTINCT FROM name THEN 'name' END,
+      CASE WHEN p.state IS DISTINCT FROM state THEN 'state' END], lambda x: x IS NOT NULL) AS diffs
+  FROM w)
+SELECT client_id, run_no, page_no, position, name, state, country,
+       CASE WHEN rn = 1 THEN []::VARCHAR[] ELSE diffs END AS changed
+FROM d WHERE rn = 1 OR len(diffs) > 0"""
+
+_CONTENT = """struct_pack(filing_uuid, filing_type, filing_type_display, filing_year, filing_period, filing_period_display,
+  filing_document_url, dt_posted, termination_date, income, expenses, expenses_method, posted_by_name, registrant,
+  client, lobbying_activities)"""
+
+LATEST_FILING_VERSIONS_SQL = f"""WITH places AS (
+  SELECT DISTINCT filing_uuid, run_no, page_no, position, {_CONTENT} AS content FROM filing_arrivals
+  WHERE filing_uuid IS NOT NULL AND regexp_matches(filing_uuid, '\\S')),
+w AS (SELECT *, lag(content) OVER (PARTITION BY filing_uuid ORDER BY run_no, page_no, position) AS prev,
+             row_number() OVER (PARTITION BY filing_uuid ORDER BY run_no DESC, page_no DESC, position DESC) AS rk
+      FROM places),
+stats AS (SELECT filing_uuid, count(DISTINCT (run_no, page_no, position)) AS arrivals, count(DISTINCT content) AS versions
+          FROM places GROUP BY 1)
+SELECT s.filing_uuid, s.arrivals, s.versions, w.run_no AS latest_run_no, w.page_no AS latest_page_no,
+       w.position AS latest_position, coalesce(w.prev IS DISTINCT FROM w.content AND w.prev IS NOT NULL, false) AS latest_changed
+FROM stats s JOIN w ON w.filing_uuid = s.filing_uuid AND w.rk = 1"""
+
+TOPIC_DRILLDOWN_SQL = f"""WITH {_SLICES},
+top AS (SELECT {_key('client_name')} AS name_key, count(DISTINCT filing_uuid) AS filings FROM aslice
+        WHERE list_contains(topics, 'drug_costs') AND client_name IS NOT NULL AND {_key('client_name')} <> ''
+        GROUP BY 1 ORDER BY filings DESC, name_key LIMIT 1)
+SELECT activity_id, filing_uuid, filing_year, filing_period, dt_posted, client_name, general_issue_code, description
+FROM aslice WHERE list_contains(topics, 'drug_costs') AND {_key('client_name')} IN (SELECT name_key FROM top)
+ORDER BY dt_posted DESC NULLS LAST, activity_id"""
+
 REFERENCE_SQL = {
     "extract_filings": EXTRACT_FILINGS_SQL,
     "extract_activities": EXTRACT_ACTIVITIES_SQL,
@@ -532,4 +615,14 @@ REFERENCE_SQL = {
     "registrant_house_id_conflicts": REGISTRANT_HOUSE_ID_CONFLICTS_SQL,
     "upsert_filings": UPSERT_FILINGS_SQL,
     "upsert_registrants": UPSERT_REGISTRANTS_SQL,
+    "stream_ingest_filings": STREAM_INGEST_FILINGS_SQL,
+    "stream_topic_counts": STREAM_TOPIC_COUNTS_SQL,
+    "stream_first_seen": STREAM_FIRST_SEEN_SQL,
+    "upsert_clients": UPSERT_CLIENTS_SQL,
+    "upsert_lobbyists": UPSERT_LOBBYISTS_SQL,
+    "ingest_since": INGEST_SINCE_SQL,
+    "ingest_backfill": INGEST_BACKFILL_SQL,
+    "client_change_history": CLIENT_CHANGE_HISTORY_SQL,
+    "latest_filing_versions": LATEST_FILING_VERSIONS_SQL,
+    "topic_drilldown": TOPIC_DRILLDOWN_SQL,
 }

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from filingscope.plans import graphs, ingest, reports, slices, tables, topics
+from filingscope.plans import graphs, ingest, reports, slices, streams, tables, topics
 from filingscope.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
@@ -57,6 +57,16 @@ JOBS = {
     "registrant_house_id_conflicts": graphs.registrant_house_id_conflicts,
     "upsert_filings": ingest.upsert_filings,
     "upsert_registrants": ingest.upsert_registrants,
+    "stream_ingest_filings": streams.stream_ingest_filings,
+    "stream_topic_counts": streams.stream_topic_counts,
+    "stream_first_seen": streams.stream_first_seen,
+    "upsert_clients": ingest.upsert_clients,
+    "upsert_lobbyists": ingest.upsert_lobbyists,
+    "ingest_since": ingest.ingest_since,
+    "ingest_backfill": ingest.ingest_backfill,
+    "client_change_history": graphs.client_change_history,
+    "latest_filing_versions": tables.latest_filing_versions,
+    "topic_drilldown": reports.topic_drilldown,
 }
 TABLES = ("filing_arrivals", "page_log", "ingest_progress", "topic_dictionary")
 

@@ -569,6 +569,38 @@ SELECT activity_id, filing_uuid, filing_year, filing_period, dt_posted, client_n
 FROM aslice WHERE list_contains(topics, 'drug_costs') AND {_key('client_name')} IN (SELECT name_key FROM top)
 ORDER BY dt_posted DESC NULLS LAST, activity_id"""
 
+_EDITED = """edited AS (
+  SELECT topic_key, label,
+         CASE WHEN topic_key = 'semiconductors' THEN list_filter(keywords, lambda k: lower(trim(k)) <> 'fab')
+              ELSE keywords END AS keywords,
+         general_issue_codes,
+         CASE WHEN topic_key = 'ports' THEN []::VARCHAR[] ELSE strip_patterns END AS strip_patterns
+  FROM topic_dictionary)"""
+
+_TAG_WHERE = f"""(d.codes IS NULL OR len(d.codes) = 0 OR list_contains(d.codes, a.general_issue_code))
+    AND regexp_matches({_MASKED}, d.pat)"""
+
+RETAG_AFTER_DICTIONARY_CHANGE_SQL = f"""WITH {_ACTS}, {_DICT}, {_EDITED},
+{_DICT.replace("FROM topic_dictionary", "FROM edited").replace("dict AS", "dict2 AS", 1)},
+t1 AS (SELECT a.activity_id, d.topic_key FROM acts a, dict d WHERE {_TAG_WHERE}),
+t2 AS (SELECT a.activity_id, d.topic_key FROM acts a, dict2 d WHERE {_TAG_WHERE})
+SELECT activity_id, topic_key, 'added' AS change FROM (SELECT * FROM t2 EXCEPT SELECT * FROM t1)
+UNION ALL SELECT activity_id, topic_key, 'removed' FROM (SELECT * FROM t1 EXCEPT SELECT * FROM t2)"""
+
+TOPIC_KEYWORD_HITS_SQL = f"""WITH {_TAGS},
+kw AS (SELECT topic_key, unnest(list_distinct(list_filter(list_transform(keywords, lambda k: lower(trim(k))),
+                                                          lambda k: k <> ''))) AS keyword FROM topic_dictionary),
+m AS (SELECT t.topic_key, t.activity_id, kw.keyword,
+             regexp_matches({_MASKED}, '(^|[^A-Za-z0-9_])(?i:' || regexp_escape(kw.keyword) || ')([^A-Za-z0-9_]|$)') AS hit
+      FROM tags t JOIN acts a ON a.activity_id = t.activity_id JOIN dict d ON d.topic_key = t.topic_key
+      JOIN kw ON kw.topic_key = t.topic_key),
+n AS (SELECT topic_key, activity_id, count(*) FILTER (WHERE hit) AS nh FROM m GROUP BY 1, 2),
+agg AS (SELECT m.topic_key, m.keyword, count(*) FILTER (WHERE m.hit) AS hits,
+               count(*) FILTER (WHERE m.hit AND n.nh = 1) AS sole_hits
+        FROM m JOIN n USING (topic_key, activity_id) GROUP BY 1, 2)
+SELECT kw.topic_key, kw.keyword, coalesce(agg.hits, 0) AS hits, coalesce(agg.sole_hits, 0) AS sole_hits
+FROM kw LEFT JOIN agg USING (topic_key, keyword)"""
+
 REFERENCE_SQL = {
     "extract_filings": EXTRACT_FILINGS_SQL,
     "extract_activities": EXTRACT_ACTIVITIES_SQL,
@@ -625,4 +657,6 @@ REFERENCE_SQL = {
     "client_change_history": CLIENT_CHANGE_HISTORY_SQL,
     "latest_filing_versions": LATEST_FILING_VERSIONS_SQL,
     "topic_drilldown": TOPIC_DRILLDOWN_SQL,
+    "retag_after_dictionary_change": RETAG_AFTER_DICTIONARY_CHANGE_SQL,
+    "topic_keyword_hits": TOPIC_KEYWORD_HITS_SQL,
 }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def approx_topic_clients_by_year(activities_slice: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clients per topic and filing year (HyperLogLog++, map-side merged)."""
@@ -44,7 +46,8 @@ def approx_top_descriptions(activities_slice: DataFrame, k: int = 50) -> DataFra
     fp = F.struct(F.xxhash64("description_key").alias("h1"), F.hash("description_key").alias("h2"),
                   F.length("description_key").alias("len"))
     counts = keyed.groupBy(fp.alias("fp")).agg(F.count(F.lit(1)).alias("approx_count"))
-    top = counts.orderBy(F.desc("approx_count"), F.asc("fp")).limit(k)
+    # The k winners are materialized once; both joins below read them.
+    top = checkpointed(counts.orderBy(F.desc("approx_count"), F.asc("fp")).limit(k))
     texts = keyed.withColumn("fp", fp).join(F.broadcast(top.select("fp")), "fp").groupBy("fp").agg(
         F.min("description_key").alias("description_key"))
     return top.join(texts, "fp").select("description_key", "approx_count")

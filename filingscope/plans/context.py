@@ -43,6 +43,17 @@ class Landed:
 
     @cached_property
     def store(self) -> Store:
+        """The store for jobs that read several of its tables.
+
+        The latest version of every filing (the widest shuffle, shared by the
+        filings, activities, entity and lobbyist tables) is checkpointed once
+        instead of being recomputed by each table a job reads.
+        """
+        return build_store(self.arrivals, materialize=True)
+
+    @cached_property
+    def lazy_store(self) -> Store:
+        """The store without materialization, for jobs that read a single table."""
         return build_store(self.arrivals)
 
     @cached_property

@@ -144,7 +144,7 @@ def refresh_incremental(spark: SparkSession, folder: str, overlap_days: int = OV
 
 def _backfill_and_incremental_stores(ctx) -> tuple[Store, Store]:
     stored, batch = _store_and_batch(ctx)
-    return build_store(stored), build_store(batch)
+    return build_store(stored, materialize=True), build_store(batch, materialize=True)
 
 
 def upsert_filings(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,27 +21,27 @@ def read_landed_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version of every filing as the typed filings table."""
-    return contract(landed(spark, folder).store.filings, FILINGS_COLUMNS)
+    return contract(landed(spark, folder).lazy_store.filings, FILINGS_COLUMNS)
 
 
 def extract_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Activities of each filing's latest version with repeatable ids."""
-    return contract(landed(spark, folder).store.activities, ACTIVITIES_COLUMNS)
+    return contract(landed(spark, folder).lazy_store.activities, ACTIVITIES_COLUMNS)
 
 
 def extract_activity_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Government bodies listed under each activity (a multiset)."""
-    return contract(landed(spark, folder).store.entities, ENTITIES_COLUMNS)
+    return contract(landed(spark, folder).lazy_store.entities, ENTITIES_COLUMNS)
 
 
 def extract_activity_lobbyists(spark: SparkSession, folder: str) -> DataFrame:
     """Activity-to-lobbyist bridge of the latest filing versions (a multiset)."""
-    return contract(landed(spark, folder).store.activity_lobbyists, ACTIVITY_LOBBYISTS_COLUMNS)
+    return contract(landed(spark, folder).lazy_store.activity_lobbyists, ACTIVITY_LOBBYISTS_COLUMNS)
 
 
 def extract_lobbyists(spark: SparkSession, folder: str) -> DataFrame:
     """Person dimension with a name key, latest occurrence winning."""
-    return contract(landed(spark, folder).store.lobbyists, LOBBYISTS_COLUMNS)
+    return contract(landed(spark, folder).lazy_store.lobbyists, LOBBYISTS_COLUMNS)
 
 
 def extract_registrants(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def extract_registrants(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Client dimension keyed by the resolved global id."""
-    return contract(landed(spark, folder).store.clients, CLIENTS_COLUMNS)
+    return contract(landed(spark, folder).lazy_store.clients, CLIENTS_COLUMNS)
 
 
 def client_name_keys(spark: SparkSession, folder: str) -> DataFrame:

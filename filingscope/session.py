@@ -1,12 +1,11 @@
-"""Session helpers: a tuned local session for tests and the shared work folder."""
+"""Session helpers: a tuned local session and the cluster's shared work folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "filingscope") -> SparkSession:
@@ -21,36 +20,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder that all executors share, as ``spark.checkpoint.dir`` names it.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a bare local session, a fresh folder is created
-    and registered as the checkpoint dir.
+    A local session without that setting gets a new temporary folder. On a cluster
+    a missing setting is an error, since executors could not see each other's files.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="filingscope-ckpt-")
-        spark.sparkContext.setCheckpointDir(path)
+        if context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = tempfile.mkdtemp(prefix="filingscope-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A folder, unique to this run, under the shared checkpoint folder."""
-    base = shared_dir(spark)
-    path = f"{base}/filingscope/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a folder, unique to this run, under the shared folder; Spark's writers create it."""
+    return f"{shared_dir(spark)}/filingscope/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df, eager: bool = True):
-    """``df.checkpoint()`` into the shared checkpoint folder (registered first if unset)."""
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder; Spark removes the files once nothing refers to them."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)

@@ -28,7 +28,7 @@ from .components import components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,15 +49,12 @@ class WordHashes(dict):
         return value
 
 
-HASHES = WordHashes()
-
-
-def shingle_bag(text: str) -> np.ndarray:
+def shingle_bag(text: str, known: WordHashes) -> np.ndarray:
     """Sorted 32-bit hashes of the text's shingles, repeated ones repeated. Fewer words than five make one shingle."""
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint32)
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
     rolled = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
@@ -103,10 +100,11 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Each document's bag, a digest of the bag, its size, and the hashes of its signature's bands: doc_id, bag, digest, size, bands."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                bag = shingle_bag(text)
+                bag = shingle_bag(text, known)
                 bands = np.empty(0, np.int64)
                 if len(bag):
                     slots = signature(*np.unique(bag, return_counts=True)).reshape(BANDS, ROWS)

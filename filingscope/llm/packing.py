@@ -43,6 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = text_encoder(tokenizer_file)
+        encoder.clear()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

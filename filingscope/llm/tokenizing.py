@@ -1,4 +1,4 @@
-"""Byte-level tokenizer for Spark tasks: the ids of a whole text, with a cache of words in each Python worker."""
+"""Byte-level tokenizer for Spark tasks: the ids of a whole text, with a cache of words."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import tiktoken
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,5 +57,5 @@ class TextEncoder(dict):
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder for each Python worker, which later tasks find filled."""
+    """One encoder for each Python worker, which later tasks find loaded."""
     return TextEncoder(tokenizer_file)

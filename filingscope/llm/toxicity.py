@@ -25,7 +25,7 @@ TRAINING_DOCUMENTS = 20_000
 DICTIONARY_WORDS = 1_000
 FOLDS, HELD_OUT = 5, 0
 LEAST_SHARE, LEAST_DOCUMENTS, LEAST_ODDS = 0.01, 3, 12.0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 @dataclass

@@ -13,6 +13,8 @@ checkpoint folder, so a lost executor recomputes one step, not the chain.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str = "node") ->
         F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Smallest reachable node of every node (``component``), by min-label propagation with pointer jumping.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either direction).
@@ -36,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         stepped = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: a node may also take its label's label.
@@ -46,14 +48,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias(node), F.col("label").alias("component"), "size")
 
 
 def weighted_pagerank_bipartite(memberships: DataFrame, nodes: DataFrame, damping: float = 0.85,
-                                tol: float = 1e-10, max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
+                                tol: float = 1e-10, check_every: int = 10) -> DataFrame:
     """PageRank over the graph in which two nodes are linked once per group they share.
 
     ``memberships`` holds distinct (group, node) rows. The weight of (u, v)
@@ -82,7 +82,7 @@ def weighted_pagerank_bipartite(memberships: DataFrame, nodes: DataFrame, dampin
     ranks = linked.select("node", "w", "m", F.lit(1.0 / n).alias("pr"))
     dangling_total = n_dangling / n
     teleport = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         s_col = (F.col("pr") / F.col("w")).alias("s")
         shares = ranks.select("node", "m", s_col, F.col("pr").alias("old"), "w")
         group_sum = member.join(shares.select("node", "s"), "node").groupBy("group").agg(F.sum("s").alias("gs"))
@@ -99,8 +99,6 @@ def weighted_pagerank_bipartite(memberships: DataFrame, nodes: DataFrame, dampin
             delta = new.agg(F.max(F.abs(F.col("pr") - F.col("old")))).collect()[0][0]
             if delta is None or delta < tol:
                 break
-    else:
-        raise RuntimeError("PageRank did not converge")
     dangling_rank = dangling_total / n_dangling if n_dangling else 0.0
     linked_scores = ranks.select("node", F.col("pr").alias("score"))
     others = all_nodes.join(linked.select("node"), "node", "left_anti").select("node", F.lit(dangling_rank).alias("score"))

@@ -150,7 +150,7 @@ def reported_amounts_by_client_year(filings_slice: DataFrame) -> DataFrame:
     """Income and expenses per organization and filing year, exact to the cent."""
     rows = with_client_key(filings_slice).filter(
         F.col("client_name").isNotNull() & (F.col("name_key") != "") & F.col("filing_year").isNotNull())
-    cents = "decimal(18,2)"
+    cents = "decimal(28,2)"
     return rows.groupBy("name_key", "filing_year").agg(
         F.count(F.lit(1)).alias("filings"),
         F.sum(F.col("income").cast(cents)).cast("decimal(20,2)").alias("income"),

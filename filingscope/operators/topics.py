@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_keywords, code_gate, keyword_pattern, mask_patterns
 
 # Upper bound on dictionary rows read to the driver; a dictionary is configuration.
-MAX_TOPICS = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,9 +56,7 @@ class TopicDictionary:
 
 def load_dictionary(dictionary: DataFrame) -> TopicDictionary:
     """Read the topic dictionary table (bounded configuration) into topic definitions."""
-    rows = dictionary.limit(MAX_TOPICS + 1).collect()
-    if len(rows) > MAX_TOPICS:
-        raise ValueError(f"topic dictionary has more than {MAX_TOPICS} rows")
+    rows = dictionary.collect()
     topics = []
     for r in sorted(rows, key=lambda r: r["topic_key"]):
         topics.append(Topic(

@@ -43,19 +43,9 @@ class Landed:
 
     @cached_property
     def store(self) -> Store:
-        """The store as lazy DataFrames, for jobs that read one or two of its tables."""
+        """The store as lazy DataFrames: a job computes only the tables and columns it uses."""
         return build_store(self.arrivals)
 
-    @cached_property
-    def shared_store(self) -> Store:
-        """The store for the slices, which read most of its tables.
-
-        The latest version of every filing (the widest shuffle, shared by the
-        filings, activities, entity and lobbyist tables) is checkpointed once
-        instead of being recomputed by each table a slice joins.
-        """
-        return build_store(self.arrivals, materialize=True)
-
     @cached_property
     def tagged_activities(self) -> DataFrame:
         """Stored activities with their sorted topic list as a column."""
@@ -72,13 +62,11 @@ class Landed:
 
     @cached_property
     def filings_slice(self) -> DataFrame:
-        shared = self.shared_store
-        return filings_slice(shared, org_first_seen(shared.filings, shared.clients))
+        return filings_slice(self.store, self.first_seen)
 
     @cached_property
     def activities_slice(self) -> DataFrame:
-        shared = self.shared_store
-        return activities_slice(shared, with_topics(shared.activities, self.dictionary))
+        return activities_slice(self.store, self.tagged_activities)
 
 
 def landed(spark: SparkSession, folder: str) -> Landed:

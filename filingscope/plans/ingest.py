@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import is_blank, wall_clock
 from ..operators import coverage, flatten, merge
 from ..operators.flatten import Store, build_store
+from ..operators.topics import tag_topics
 from ..schemas import CLIENTS_COLUMNS, FILINGS_COLUMNS, LOBBYISTS_COLUMNS
 from ..session import new_work_dir
 from ..sources.landed import arrivals_of_kind, posted_since
@@ -51,14 +52,12 @@ def record_backfill_progress(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.record_backfill_progress(ctx.progress, ctx.page_log)
 
 
-def backfill_selection(arrivals: DataFrame, page_log: DataFrame, progress: DataFrame, start_year: int,
-                       end_year: int) -> DataFrame:
-    """Arrivals of backfill runs for years in range that are not yet marked done."""
+def backfill_runs(page_log: DataFrame, progress: DataFrame, start_year: int, end_year: int) -> DataFrame:
+    """Backfill runs (run_no) for years in range that are not yet marked done, whether they landed filings or not."""
     runs = page_log.filter((F.col("run_kind") == "backfill") & F.col("filing_year").between(start_year, end_year))
     runs = runs.select("run_no", "filing_year").distinct()
     done = coverage.done_years(progress).withColumnRenamed("year", "filing_year")
-    todo_runs = runs.join(done, "filing_year", "left_anti").select("run_no").distinct()
-    return arrivals.join(todo_runs, "run_no", "left_semi")
+    return runs.join(done, "filing_year", "left_anti").select("run_no").distinct()
 
 
 def load_batch(spark: SparkSession, arrivals: DataFrame, store_dir: str, quarantine_dir: str,
@@ -67,8 +66,9 @@ def load_batch(spark: SparkSession, arrivals: DataFrame, store_dir: str, quarant
 
     ``current`` is a stored version's folder, a store not yet written, or None for an empty store.
     """
-    write_table(arrivals.filter(is_blank(F.col("filing_uuid"))).dropDuplicates(), quarantine_dir, mode="append")
-    batch = build_store(arrivals, materialize=True)
+    unnamed = is_blank(F.col("filing_uuid"))
+    write_table(arrivals.filter(unnamed).dropDuplicates(), quarantine_dir, mode="append")
+    batch = build_store(arrivals.filter(~unnamed), materialize=True)
     if current is None:
         store = batch
     else:
@@ -86,9 +86,9 @@ def ingest_backfill(spark: SparkSession, folder: str, start_year: int = 1999, en
     """
     ctx = landed(spark, folder)
     work = new_work_dir(spark, "backfill")
-    selected = backfill_selection(ctx.arrivals, ctx.page_log, ctx.progress, start_year, end_year)
+    runs = backfill_runs(ctx.page_log, ctx.progress, start_year, end_year)
+    selected = ctx.arrivals.join(runs, "run_no", "left_semi")
     store = load_batch(spark, selected, f"{work}/store-1", f"{work}/quarantine")
-    runs = selected.select("run_no").distinct()
     logged = ctx.page_log.join(runs, "run_no", "left_semi")
     write_table(coverage.record_backfill_progress(ctx.progress, logged), f"{work}/ingest_progress")
     return contract(store.filings, FILINGS_COLUMNS)
@@ -142,9 +142,9 @@ def refresh_incremental(spark: SparkSession, folder: str, overlap_days: int = OV
         cutoff_lit.alias("cutoff"), "merged_filings", "store_filings")
 
 
-def _backfill_and_incremental_stores(ctx) -> tuple[Store, Store]:
+def _backfill_and_incremental_stores(ctx, materialize: bool = False) -> tuple[Store, Store]:
     stored, batch = _store_and_batch(ctx)
-    return build_store(stored, materialize=True), build_store(batch, materialize=True)
+    return build_store(stored, materialize), build_store(batch, materialize)
 
 
 def upsert_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,8 +179,7 @@ def upsert_registrants(spark: SparkSession, folder: str) -> DataFrame:
 def replace_activity_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Per activity after merging incremental filings: entity, lobbyist and topic row counts."""
     ctx = landed(spark, folder)
-    cur, new = _backfill_and_incremental_stores(ctx)
-    from ..operators.topics import tag_topics
+    cur, new = _backfill_and_incremental_stores(ctx, materialize=True)
     tags = tag_topics(cur.activities, ctx.dictionary)
     acts, ents, bridge, tags = merge.replace_activity_tree(cur, tags, new.filings, new.activities, new.entities,
                                                            new.activity_lobbyists)

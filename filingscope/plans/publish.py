@@ -21,6 +21,9 @@ SLICE_FILES = {"filings": "filings.parquet", "activities": "activities.parquet",
                "org_first_seen": "org_first_seen.parquet"}
 # Rows per Parquet row group of the large slices: few, large groups suit range reads.
 ROW_GROUP_ROWS = 500_000
+# What a reader needs of the manifest; a null posting time is left out of the file.
+MANIFEST = ("files struct<filings string, activities string, org_first_seen string>, "
+            "row_counts struct<filings bigint, activities bigint, org_first_seen bigint>, min_dt_posted string, max_dt_posted string")
 
 
 def write_slice(df: DataFrame, path: str, sort_col: str | None = "dt_posted") -> None:
@@ -105,7 +108,7 @@ def read_published_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per slice named in the manifest: rows read back, manifest rows and whether they agree."""
-    m = spark.read.json(f"{out_dir}/manifest.json").collect()[0]
+    m = spark.read.schema(MANIFEST).json(f"{out_dir}/manifest.json").collect()[0]
     rows = []
     for name in ("filings", "activities", "org_first_seen"):
         file = m["files"][name]

@@ -1,16 +1,28 @@
-"""Jobs returning the first-seen table, per-filing lists and the published slices (not written)."""
+"""Jobs that write the first-seen table and the published slices, and jobs that return per-filing lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import slices
+from ..session import new_work_dir
+from ..sources.store import write_table
 from .context import landed
+from .publish import SLICE_FILES, write_slice
+
+
+def _written_slice(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, 'slice')}/{SLICE_FILES[name]}"
+    write_slice(df, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def org_first_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Each organization's first appearance."""
-    return landed(spark, folder).first_seen
+    """Each organization's first appearance, written as a new first-seen table."""
+    path = f"{new_work_dir(spark, 'first-seen')}/org_first_seen"
+    write_table(landed(spark, folder).first_seen, path)
+    return spark.read.parquet(path)
 
 
 def flag_first_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,10 +42,10 @@ def filing_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filings_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The published filings slice."""
-    return landed(spark, folder).filings_slice
+    """The filings slice, written newest first."""
+    return _written_slice(landed(spark, folder).filings_slice, "filings")
 
 
 def activities_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The published activities slice."""
-    return landed(spark, folder).activities_slice
+    """The activities slice, written newest first."""
+    return _written_slice(landed(spark, folder).activities_slice, "activities")

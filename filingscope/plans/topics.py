@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.text import code, phrase, term
 from ..operators import reports, topics
 from ..operators.slices import activity_topic_lists as _activity_topic_lists
+from ..session import new_work_dir
+from ..sources.store import write_table
 from .context import landed
 
 # Keyword search used by the keyword-matching job: steel trade remedies and R&D credits.
@@ -28,8 +30,10 @@ def mask_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The activity_topics table rebuilt in full from the dictionary."""
-    return landed(spark, folder).tags.select("activity_id", "topic_key")
+    """The activity_topics table, rebuilt in full from the dictionary and written."""
+    path = f"{new_work_dir(spark, 'tags')}/activity_topics"
+    write_table(landed(spark, folder).tags, path)
+    return spark.read.parquet(path).select("activity_id", "topic_key")
 
 
 def topic_counts(spark: SparkSession, folder: str) -> DataFrame:

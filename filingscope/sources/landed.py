@@ -67,6 +67,11 @@ def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.ARRIVAL).parquet(table_path(folder, "filing_arrivals"))
 
 
+def read_amendment_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed amendments, which came in runs of their own, under the same schema."""
+    return spark.read.schema(schemas.ARRIVAL).parquet(table_path(folder, "amendment_arrivals"))
+
+
 def read_page_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.PAGE_LOG).parquet(table_path(folder, "page_log"))
 

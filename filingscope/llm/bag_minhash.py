@@ -14,6 +14,7 @@ costs one look at each shingle and a few hundred points.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,16 +89,33 @@ def signature(shingles: np.ndarray, counts: np.ndarray, slots: int = BANDS * ROW
         until *= 2
 
 
+def elements(bag: np.ndarray) -> np.ndarray:
+    """The bag as a sorted set: each shingle with the number of its occurrence. Bags overlap as these sets do."""
+    place = np.arange(len(bag))
+    starts = np.r_[True, bag[1:] != bag[:-1]][:len(bag)]
+    nth = place - np.maximum.accumulate(np.where(starts, place, 0))
+    return bag.astype(np.uint64) << np.uint64(32) | nth.astype(np.uint64)
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two shingle bags."""
-    (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    shared = np.minimum(n[i], m[j]).sum()
-    return float(shared / (len(a) + len(b) - shared))
+    shared = len(np.intersect1d(elements(a), elements(b), assume_unique=True))
+    return shared / (len(a) + len(b) - shared)
+
+
+def leading_elements(bag: np.ndarray, pivot: np.ndarray, similarity: float) -> np.ndarray:
+    """The first elements of a bag, those that ``pivot`` lacks before the others.
+
+    In any order that is the same for all bags, two that are alike enough have one
+    of these in common, since what comes later is less than their overlap.
+    """
+    own = elements(bag)
+    known = np.isin(own, elements(pivot), assume_unique=True)
+    return np.concatenate([own[~known], own[known]])[:int((1 - similarity) * len(own) + 1e-6) + 1]
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Each document's bag, a digest of the bag, its size, and the hashes of its signature's bands: doc_id, bag, digest, size, bands."""
+    """A digest of each document's bag, the bag's size, and the hashes of its signature's bands: doc_id, digest, size, bands."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -112,15 +130,34 @@ def sketches(docs: DataFrame) -> DataFrame:
                     for i in range(ROWS):
                         rolled = mix(rolled + ODD) ^ slots[:, i]
                     bands = mix(rolled).view(np.int64)
-                raw = bag.tobytes()
-                rows.append((doc_id, raw, xxhash.xxh3_128_digest(raw), len(bag), bands))
-            yield pd.DataFrame(rows, columns=["doc_id", "bag", "digest", "size", "bands"])
+                rows.append((doc_id, hashlib.md5(bag.tobytes()).hexdigest(), len(bag), bands))
+            yield pd.DataFrame(rows, columns=["doc_id", "digest", "size", "bands"])
 
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    made = texts.mapInPandas(sketch, "doc_id string, bag binary, digest binary, size int, bands array<long>")
+    made = texts.mapInPandas(sketch, "doc_id string, digest string, size int, bands array<long>")
     return made.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
+def bags_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bags of the ``wanted`` documents (rep, digest): doc_id, bag."""
+
+    @F.pandas_udf("binary")
+    def bag(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordHashes()
+        for batch in texts:
+            yield pd.Series([shingle_bag(text, known).tobytes() for text in batch], dtype=object)
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, F.col("doc_id") == F.col("rep"))
+    return texts.select("doc_id", "digest", bag.asNondeterministic()("text").alias("bag")).where(
+        F.md5("bag") == F.col("digest")).select("doc_id", "bag").dropDuplicates(["doc_id"])
+
+
+def with_bags(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """``pairs`` (a, b and others) with bag_a and bag_b."""
+    return pairs.join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b").join(
+        bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
+
+
 def verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """Those ``pairs`` (a, b) whose bags overlap enough."""
 
@@ -128,11 +165,36 @@ def verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([overlap(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b)], dtype=float)
 
-    return (
-        pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
-        .join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
-        .where(similar("bag_a", "bag_b") >= similarity).select("a", "b")
-    )
+    return with_bags(pairs, bags).where(similar("bag_a", "bag_b") >= similarity).select("a", "b")
+
+
+def pairs_beside_pivots(stars: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) around the same pivot that may be alike and are in different groups.
+
+    ``stars`` has a (the pivot), b, size and group. Documents around a pivot have
+    most in common with it, so what it lacks is rare among them and comes first
+    in their leading elements. Only documents that share such an element, early
+    enough in both to leave room for the overlap, are paired: many variants of one
+    text, each with changes of its own, give hardly any pairs.
+    """
+
+    @F.pandas_udf("array<long>")
+    def leading(bag: pd.Series, pivot: pd.Series) -> pd.Series:
+        return pd.Series([leading_elements(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), similarity).view(np.int64)
+                          for x, y in zip(bag, pivot)], dtype=object)
+
+    found = checkpointed(with_bags(stars, bags).select("a", "b", "size", "group", F.posexplode(leading("bag_b", "bag_a")).alias("at", "element"))
+                         .select(F.xxhash64("a", "element").alias("key"), "b", "size", "group", (F.col("size") - F.col("at")).alias("rest")))
+    # The largest partner that an element leaves room for must not be smaller than all that have the element.
+    room = F.col("rest") * (1 + similarity) / similarity - F.col("size") + 1e-6
+    least = found.groupBy("key").agg(F.min("size").alias("least"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    roomy = checkpointed(found.join(least.select("key", "least"), "key").where(room >= F.col("least")).drop("least"))
+    mixed = roomy.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    x = roomy.join(mixed, "key", "left_semi")
+    y = x.select("key", *[F.col(c).alias(f"{c}_y") for c in ("b", "size", "group", "rest")])
+    fits = F.least("rest", "rest_y") * (1 + similarity) + 1e-6 >= similarity * (F.col("size") + F.col("size_y"))
+    return x.join(y, "key").where((F.col("b") < F.col("b_y")) & (F.col("group") != F.col("group_y")) & fits).select(
+        F.col("b").alias("a"), F.col("b_y").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -146,32 +208,29 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     to the links, and all are returned.
 
     Documents that share a band of their signatures are first compared with the
-    smallest of the band. Where that leaves a band in several groups, all its
-    documents from different groups are compared too, so what one pair lacks
-    another can't hide.
+    band's pivot, the one that shares most bands with others. Where that leaves the
+    documents around a pivot in several groups, those of different groups are
+    compared too, so what one pair lacks another can't hide.
     """
     all_docs = checkpointed(sketches(docs))
     words = all_docs.where("size > 0 and doc_id is not null")
-    twins = words.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.min("size").alias("size"), F.min("bands").alias("bands"))
-    reps = checkpointed(twins)
-    bags = words.join(reps.select(F.col("rep").alias("doc_id"), F.col("digest").alias("rep_digest")), "doc_id").where(
-        "digest = rep_digest").select("doc_id", "bag").dropDuplicates(["doc_id"])
-    banded = reps.select("rep", "size", F.explode("bands").alias("band"))
-    first = banded.groupBy("band").agg(F.min(F.struct("rep", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    close = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
-    shared = checkpointed(banded.join(first, "band").select("band", "rep", "size", "first"))
-    pairs = shared.where((F.col("rep") != F.col("first.rep")) & close(F.col("size"), F.col("first.size"))).select(
-        F.col("first.rep").alias("a"), F.col("rep").alias("b")).distinct()
-    links = checkpointed(verified(pairs, bags, similarity))
+    reps = checkpointed(words.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.min("size").alias("size"), F.min("bands").alias("bands")))
+    banded = reps.select("rep", "digest", "size", F.explode("bands").alias("band"))
+    shared = checkpointed(banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    bags = checkpointed(bags_of(docs, shared.select("rep", "digest").distinct()))
+
+    ranked = shared.join(shared.groupBy("rep").agg(F.sum("n").alias("met")), "rep")
+    pivots = ranked.groupBy("band").agg(F.min(F.struct(-F.col("met"), "rep", "size")).alias("pivot"))
+    stars = checkpointed(shared.join(pivots, "band").where("rep != pivot.rep").select(
+        F.col("pivot.rep").alias("a"), F.col("pivot.size").alias("size_a"), F.col("rep").alias("b"), "size").distinct())
+    close = F.least("size", "size_a") >= similarity * F.greatest("size", "size_a")
+    links = checkpointed(verified(stars.where(close).select("a", "b"), bags, similarity))
     groups = components(links)
 
-    placed = shared.join(groups, F.col("rep") == F.col("node"), "left").select(
-        "band", "rep", "size", "first", F.coalesce("component", "rep").alias("group"))
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    left = checkpointed(placed.where("rep != first.rep").join(split, "band", "left_semi").select("band", "rep", "size", "group"))
-    other = left.select("band", F.col("rep").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
-    more = left.join(other, "band").where((F.col("rep") < F.col("b")) & (F.col("group") != F.col("group_b")) & close(F.col("size"), F.col("size_b")))
-    found = checkpointed(verified(more.select(F.col("rep").alias("a"), "b").distinct(), bags, similarity))
+    placed = stars.join(groups, F.col("b") == F.col("node"), "left").select("a", "b", "size", F.coalesce("component", "b").alias("group"))
+    split = placed.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("a")
+    more = pairs_beside_pivots(placed.join(split, "a", "left_semi"), bags, similarity)
+    found = checkpointed(verified(more, bags, similarity))
     if not found.isEmpty():
         groups = components(links.unionByName(found))
 

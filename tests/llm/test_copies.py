@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -56,12 +57,13 @@ def test_signatures_estimate_weighted_similarity():
     assert bag_minhash.overlap(np.sort(a), np.sort(b)) == pytest.approx(weighted_jaccard(a.tolist(), b.tolist()))
 
 
-def test_near_copies_match_all_pairs(documents):
+def linked_groups(texts):
+    """The smallest id that links of 0.8 and more reach from each text, by comparing all pairs."""
     shingles = {}
-    for r in documents.collect():
-        words = (r.text or "").lower().split()
+    for i, text in texts.items():
+        words = (text or "").lower().split()
         width = min(5, len(words))
-        shingles[r.doc_id] = Counter(tuple(words[i:i + width]) for i in range(len(words) - width + 1)) if words else Counter()
+        shingles[i] = Counter(tuple(words[j:j + width]) for j in range(len(words) - width + 1)) if words else Counter()
     root = {i: i for i in shingles}
 
     def find(i):
@@ -69,18 +71,37 @@ def test_near_copies_match_all_pairs(documents):
             i = root[i]
         return i
 
-    ids = sorted(shingles)
-    for i in ids:
-        for j in ids:
-            a, b = shingles[i], shingles[j]
-            if i < j and a and b and 0.8 * max(a.total(), b.total()) <= min(a.total(), b.total()) and weighted_jaccard(a, b) >= 0.8:
-                x, y = sorted((find(i), find(j)))
-                root[y] = x
+    for i, j in combinations(sorted(shingles), 2):
+        a, b = shingles[i], shingles[j]
+        if a and b and 0.8 * max(a.total(), b.total()) <= min(a.total(), b.total()) and weighted_jaccard(a, b) >= 0.8:
+            x, y = sorted((find(i), find(j)))
+            root[y] = x
+    return {i: find(i) for i in shingles}
+
+
+def test_near_copies_match_all_pairs(documents):
+    want = linked_groups({r.doc_id: r.text for r in documents.collect()})
     got = {r.doc_id: r.group_id for r in bag_minhash.near_copies(documents).collect()}
-    assert got == {i: find(i) for i in ids}
+    assert got == want
     assert len(set(got.values())) < len(got)
 
 
+def test_near_copies_among_many_variants(spark):
+    """Made-up variants of one text at all distances, some of them changed further or cut."""
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in rng.integers(0, 5000, 120)]
+    texts = {}
+    for i in range(300):
+        words = list(base if i < 200 else texts[int(rng.integers(0, 200))].split())
+        for at in rng.choice(len(words), rng.integers(1, 9), replace=False):
+            words[at] = f"new{rng.integers(0, 10**6)}"
+        texts[i] = " ".join(words[:len(words) - int(rng.integers(0, 12)) * (i % 3 == 0)])
+    want = linked_groups(texts)
+    rows = bag_minhash.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in rows} == want
+    assert 20 < len(set(want.values())) < 280
+
+
 def test_near_copies_of_odd_rows(odd_documents, no_documents):
     rows = bag_minhash.near_copies(odd_documents).collect()
     assert Counter((r.doc_id, r.group_id) for r in rows) == Counter(

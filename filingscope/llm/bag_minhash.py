@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 CACHED_WORDS = 150_000
+SHINGLES_AT_ONCE = 200_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,30 +64,51 @@ def shingle_bag(text: str, known: WordHashes) -> np.ndarray:
     return np.sort((mix(rolled) >> np.uint64(32)).astype(np.uint32))
 
 
-def signature(shingles: np.ndarray, counts: np.ndarray, slots: int = BANDS * ROWS) -> np.ndarray:
-    """The earliest time in each slot over the processes of all shingles, as 64 bits that tell points apart."""
+def signatures(bags: list[np.ndarray], slots: int = BANDS * ROWS) -> np.ndarray:
+    """For each bag the earliest time in each slot over the processes of its shingles, as 64 bits that tell points apart.
+
+    The slots of an empty bag stay without a point.
+    """
+    sizes = np.array([len(b) for b in bags], np.int64)
+    every, doc = np.concatenate(bags), np.repeat(np.arange(len(bags)), sizes)
+    first = np.flatnonzero(np.r_[True, (every[1:] != every[:-1]) | (doc[1:] != doc[:-1])][:len(every)])
+    counts = np.diff(np.r_[first, len(every)])
     interval = np.ceil(np.log2(counts)).astype(np.int64) + 1
     owner = np.repeat(np.arange(len(counts)), interval)
     k = np.arange(len(owner)) - np.repeat(np.cumsum(interval) - interval, interval)
     below = np.where(k == 0, 0.0, 2.0 ** (k - 1))  # interval k holds the levels above this ...
     rate = np.maximum(below, 1.0)  # ... and as many again, the first holds one
-    seeds = mix(shingles[owner].astype(np.uint64) + k.astype(np.uint64) * ODD + np.uint64(1))
-    until = slots * (np.log(slots) + 2) / counts.sum()
-    while True:
-        best = np.full(slots, np.inf)
-        seed, time, low, r, most = seeds, np.zeros(len(seeds)), below, rate, counts[owner]
-        while len(seed):
+    seeds = mix(every[first][owner].astype(np.uint64) + k.astype(np.uint64) * ODD + np.uint64(1))
+    doc, most = doc[first][owner], counts[owner]
+
+    best = np.full((len(bags), slots), np.inf)
+    until = slots * (np.log(slots) + 2) / np.maximum(sizes, 1)
+    open_ = sizes > 0
+    while open_.any():
+        on = np.flatnonzero(open_[doc])
+        seed, time = seeds[on], np.zeros(len(on))
+        while len(on):
             seed = mix(seed + ODD)
-            time = time - np.log(((seed >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53) / r
-            on = time <= until
-            seed, time, low, r, most = seed[on], time[on], low[on], r[on], most[on]
+            time = time - np.log(((seed >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53) / rate[on]
+            early = time <= until[doc[on]]
+            seed, time, on = seed[early], time[early], on[early]
             point = mix(seed ^ ODD)
-            level = low + r * ((point >> np.uint64(32)).astype(np.float64) + 0.5) / 2.0 ** 32
-            real = np.ceil(level) <= most
-            np.minimum.at(best, (point[real] & np.uint64(0xFFFFFFFF)) % np.uint64(slots), time[real])
-        if np.isfinite(best).all():
-            return best.view(np.uint64)
-        until *= 2
+            level = below[on] + rate[on] * ((point >> np.uint64(32)).astype(np.float64) + 0.5) / 2.0 ** 32
+            real = np.ceil(level) <= most[on]
+            slot = (point[real] & np.uint64(0xFFFFFFFF)) % np.uint64(slots)
+            np.minimum.at(best.reshape(-1), doc[on[real]] * slots + slot.astype(np.int64), time[real])
+        open_ &= ~np.isfinite(best).all(axis=1)
+        until[open_] *= 2
+    return best.view(np.uint64)
+
+
+def band_hashes(bags: list[np.ndarray]) -> list[np.ndarray]:
+    """The hashes of the bands of each bag's signature, none for an empty bag."""
+    slots = signatures(bags).reshape(len(bags), BANDS, ROWS)
+    rolled = np.arange(BANDS, dtype=np.uint64)
+    for i in range(ROWS):
+        rolled = mix(rolled + ODD) ^ slots[:, :, i]
+    return [row if len(bag) else row[:0] for row, bag in zip(mix(rolled).view(np.int64), bags)]
 
 
 def elements(bag: np.ndarray) -> np.ndarray:
@@ -117,21 +139,23 @@ def leading_elements(bag: np.ndarray, pivot: np.ndarray, similarity: float) -> n
 def sketches(docs: DataFrame) -> DataFrame:
     """A digest of each document's bag, the bag's size, and the hashes of its signature's bands: doc_id, digest, size, bands."""
 
+    def rows(held: list[tuple[str, np.ndarray]]) -> pd.DataFrame:
+        ids, bags = zip(*held)
+        return pd.DataFrame({"doc_id": ids, "digest": [hashlib.md5(b.tobytes()).hexdigest() for b in bags],
+                             "size": [len(b) for b in bags], "bands": band_hashes(bags)})
+
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            rows = []
+            held, n = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                bag = shingle_bag(text, known)
-                bands = np.empty(0, np.int64)
-                if len(bag):
-                    slots = signature(*np.unique(bag, return_counts=True)).reshape(BANDS, ROWS)
-                    rolled = np.arange(BANDS, dtype=np.uint64)
-                    for i in range(ROWS):
-                        rolled = mix(rolled + ODD) ^ slots[:, i]
-                    bands = mix(rolled).view(np.int64)
-                rows.append((doc_id, hashlib.md5(bag.tobytes()).hexdigest(), len(bag), bands))
-            yield pd.DataFrame(rows, columns=["doc_id", "digest", "size", "bands"])
+                held.append((doc_id, shingle_bag(text, known)))
+                n += len(held[-1][1])
+                if n >= SHINGLES_AT_ONCE:
+                    yield rows(held)
+                    held, n = [], 0
+            if held:
+                yield rows(held)
 
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     made = texts.mapInPandas(sketch, "doc_id string, digest string, size int, bands array<long>")

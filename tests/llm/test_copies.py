@@ -52,8 +52,9 @@ def test_signatures_estimate_weighted_similarity():
     shared = np.repeat(rng.integers(0, 2**32, 300).astype(np.uint32), rng.integers(1, 20, 300))
     a = np.concatenate([shared, rng.integers(0, 2**32, 600).astype(np.uint32)])
     b = np.concatenate([shared[::2], rng.integers(0, 2**32, 100).astype(np.uint32)])
-    alike = bag_minhash.signature(*np.unique(a, return_counts=True), slots=4096) == bag_minhash.signature(*np.unique(b, return_counts=True), slots=4096)
-    assert abs(alike.mean() - weighted_jaccard(a.tolist(), b.tolist())) < 0.03
+    one, none, other = bag_minhash.signatures([np.sort(a), a[:0], np.sort(b)], slots=4096)
+    assert len(set(none)) == 1
+    assert abs((one == other).mean() - weighted_jaccard(a.tolist(), b.tolist())) < 0.03
     assert bag_minhash.overlap(np.sort(a), np.sort(b)) == pytest.approx(weighted_jaccard(a.tolist(), b.tolist()))
 
 

@@ -239,12 +239,13 @@ def topic_cooccurrence(tags: DataFrame) -> DataFrame:
                       (F.col("activities") / (F.col("n_a") + F.col("n_b") - F.col("activities"))).alias("jaccard"))
 
 
-def untagged_activity_codes(activities: DataFrame, tags: DataFrame) -> DataFrame:
-    """Per stored issue code (NULL is a group): activities, tagged, untagged and the untagged share."""
-    tagged_ids = tags.select("activity_id").distinct().withColumn("is_tagged", F.lit(1))
-    rows = activities.select("activity_id", "general_issue_code").join(tagged_ids, "activity_id", "left")
-    agg = rows.groupBy("general_issue_code").agg(
-        F.count(F.lit(1)).alias("activities"), F.count("is_tagged").alias("tagged"))
+def untagged_activity_codes(tagged_activities: DataFrame) -> DataFrame:
+    """Per stored issue code (NULL is a group): activities, tagged, untagged and the untagged share.
+
+    ``tagged_activities`` are activities with their array of ``topics``.
+    """
+    agg = tagged_activities.groupBy("general_issue_code").agg(
+        F.count(F.lit(1)).alias("activities"), F.count_if(F.size("topics") > 0).alias("tagged"))
     return agg.select("general_issue_code", "activities", "tagged",
                       (F.col("activities") - F.col("tagged")).alias("untagged"),
                       ((F.col("activities") - F.col("tagged")) / F.col("activities")).alias("untagged_share"))

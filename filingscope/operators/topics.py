@@ -129,19 +129,17 @@ def mask_phrases(activities: DataFrame, dictionary: TopicDictionary) -> DataFram
 
 
 def topic_counts(tags: DataFrame) -> DataFrame:
-    """Tagged activities per topic, plus a '_total' row counting all tag rows.
+    """Tagged activities per topic, plus a '_total' row counting all tag rows, 0 if there are none.
 
-    A tag table holds each (activity, topic) once, so one rollup over the
-    topic key gives both the per-topic counts and the total in a single pass.
+    A tag table holds each (activity, topic) once, so each tag counts for its
+    topic and for the total, in a single pass.
     """
-    rolled = tags.select("topic_key").rollup("topic_key").agg(
-        F.count(F.lit(1)).alias("activities"), F.grouping("topic_key").alias("g"))
-    rolled = rolled.filter(F.col("activities") > 0)
-    return rolled.select(F.when(F.col("g") == 1, F.lit("_total")).otherwise(F.col("topic_key")).alias("topic_key"),
-                         "activities")
+    counted = tags.select(F.explode(F.array("topic_key", F.lit("_total"))).alias("topic_key"), F.lit(1).alias("n"))
+    none = tags.sparkSession.range(1).select(F.lit("_total").alias("topic_key"), F.lit(0).alias("n"))
+    return counted.unionByName(none).groupBy("topic_key").agg(F.sum("n").alias("activities"))
 
 
-def keyword_hits(activities: DataFrame, tags: DataFrame, dictionary: TopicDictionary) -> DataFrame:
+def keyword_hits(activities: DataFrame, dictionary: TopicDictionary) -> DataFrame:
     """Per topic and keyword: tagged activities it matches, and those it alone explains.
 
     Each tagged row evaluates only its own topic's keywords (a CASE on the
@@ -159,7 +157,7 @@ def keyword_hits(activities: DataFrame, tags: DataFrame, dictionary: TopicDictio
                  else flags.when(F.col("topic_key") == t.key, arr))
     if flags is None:
         raise ValueError("topic dictionary is empty")
-    tagged = activities.select("activity_id", "description").join(tags.select("activity_id", "topic_key"), "activity_id")
+    tagged = activities.select("description", F.explode(topics_column(dictionary)).alias("topic_key"))
     per = tagged.select("topic_key", flags.alias("flags"))
     per = per.withColumn("n_hit", F.size(F.filter("flags", lambda f: f["hit"])))
     rows = per.select("topic_key", "n_hit", F.explode("flags").alias("f"))

@@ -27,10 +27,10 @@ DEFAULT_SINCE = "2026-12-01 00:00:00"
 
 
 def validate_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Load-rule violations; rows lacking a filing id are also written to a quarantine folder."""
+    """Load-rule violations; rows lacking a filing id are quarantined and all others loaded into a new store."""
     arrivals = landed(spark, folder).arrivals
-    quarantine = new_work_dir(spark, "quarantine")
-    write_table(arrivals.filter(is_blank(F.col("filing_uuid"))).dropDuplicates(), f"{quarantine}/missing_uuid")
+    work = new_work_dir(spark, "validated")
+    load_batch(spark, arrivals, f"{work}/store", f"{work}/quarantine")
     return flatten.validate_arrivals(arrivals)
 
 
@@ -60,15 +60,20 @@ def backfill_runs(page_log: DataFrame, progress: DataFrame, start_year: int, end
     return runs.join(done, "filing_year", "left_anti").select("run_no").distinct()
 
 
+def quarantined(arrivals: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Write the rows without a filing id to the quarantine and return the others."""
+    unnamed = is_blank(F.col("filing_uuid"))
+    write_table(arrivals.filter(unnamed).dropDuplicates(), quarantine_dir, mode="append")
+    return arrivals.filter(~unnamed)
+
+
 def load_batch(spark: SparkSession, arrivals: DataFrame, store_dir: str, quarantine_dir: str,
                current: str | Store | None = None) -> Store:
     """Quarantine rows without a filing id, merge the rest into the store and write the new version.
 
     ``current`` is a stored version's folder, a store not yet written, or None for an empty store.
     """
-    unnamed = is_blank(F.col("filing_uuid"))
-    write_table(arrivals.filter(unnamed).dropDuplicates(), quarantine_dir, mode="append")
-    batch = build_store(arrivals.filter(~unnamed), materialize=True)
+    batch = build_store(quarantined(arrivals, quarantine_dir), materialize=True)
     if current is None:
         store = batch
     else:
@@ -103,14 +108,16 @@ def _store_and_batch(ctx, since: str | None = None):
 
 
 def ingest_since(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Merge incremental arrivals posted at or after ``since`` into the backfilled store."""
+    """Write incremental arrivals posted at or after ``since`` over the backfilled store and its tags."""
     ctx = landed(spark, folder)
     work = new_work_dir(spark, "since")
     stored, batch = _store_and_batch(ctx, since)
     # The backfilled store is the state before the merge; only the merged version is written.
     base = build_store(stored, materialize=True)
-    merged = load_batch(spark, batch, f"{work}/store", f"{work}/quarantine", current=base)
-    return merged.filings.select("filing_uuid", "filing_type", "filing_year", "filing_period", "dt_posted",
+    loadable = build_store(quarantined(batch, f"{work}/quarantine"), materialize=True)
+    merged, tags = merge.apply_batch(base, tag_topics(base.activities, ctx.dictionary), loadable)
+    write_store(merged, f"{work}/store", tags)
+    return read_store(spark, f"{work}/store").filings.select("filing_uuid", "filing_type", "filing_year", "filing_period", "dt_posted",
                                  "income", "expenses", "registrant_id", "client_id")
 
 

@@ -49,7 +49,7 @@ def activity_topic_lists(spark: SparkSession, folder: str) -> DataFrame:
 def topic_keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic keyword: tagged activities it matches and those only it explains."""
     ctx = landed(spark, folder)
-    return topics.keyword_hits(ctx.store.activities, ctx.tags, ctx.dictionary)
+    return topics.keyword_hits(ctx.store.activities, ctx.dictionary)
 
 
 def steel_or_forest_query():
@@ -70,8 +70,7 @@ def topic_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def untagged_activity_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Issue codes and the share of their activities the dictionary leaves untagged."""
-    ctx = landed(spark, folder)
-    return reports.untagged_activity_codes(ctx.store.activities, ctx.tags)
+    return reports.untagged_activity_codes(landed(spark, folder).tagged_activities)
 
 
 def retag_after_dictionary_change(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from builders import activity, arrival, frame
 from filingscope.operators.coverage import year_coverage
 from filingscope.operators.flatten import TABLE_NAMES, build_store, public_columns
-from filingscope.operators.merge import merge_store
+from filingscope.operators.merge import apply_batch, merge_store
 from filingscope.operators.slices import filings_slice, flag_first_time, org_first_seen
 
 
@@ -57,6 +57,22 @@ def test_resent_filing_loses_old_children(spark):
     assert f1.income == 2000.0
 
 
+def test_applied_batch_wins_over_later_arrivals(spark):
+    a, b = batches(spark)
+    stored, older = build_store(b), build_store(a)
+    tags = stored.activities.select("activity_id", "filing_uuid", F.lit("trade").alias("topic_key"))
+    once, left = apply_batch(stored, tags, older)
+    f1 = once.filings.filter("filing_uuid = 'f-1'").first()
+    assert f1.income == 1000.0
+    assert {r.description for r in once.activities.filter("filing_uuid = 'f-1'").collect()} == {"Canadian lumber tariffs", "tariffs", "visas"}
+    assert {r.filing_uuid for r in once.filings.collect()} == {"f-1", "f-2", "f-3", "f-4"}
+    assert left.count() == 0  # f-1 had the only tagged activity
+    firm = once.registrants.filter("registrant_id = 1").first()
+    assert firm.name == "Firm LLC"
+    assert firm.house_registrant_id == stored.registrants.filter("registrant_id = 1").first().house_registrant_id
+    assert snapshot(apply_batch(once, left, older)[0]) == snapshot(once)
+
+
 def test_dimensions(spark):
     a, b = batches(spark)
     store = merge_store(build_store(a), build_store(b))

@@ -48,6 +48,7 @@ def test_tagging_with_gates_and_strip_patterns(spark):
                    (4, "canada"), (4, "treaty")]
     counts = {r.topic_key: r.activities for r in topic_counts(tags).collect()}
     assert counts == {"canada": 3, "lumber": 1, "tariffs": 1, "treaty": 2, "_total": 7}
+    assert [tuple(r) for r in topic_counts(tags.limit(0)).collect()] == [("_total", 0)]
 
 
 def test_boolean_search(spark):

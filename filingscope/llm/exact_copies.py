@@ -23,6 +23,7 @@ from . import golomb
 from .source_mix import SPACE
 
 FINGERPRINT_BITS = 48
+LARGE_GROUPS = 1_000
 DOCUMENTS_A_BLOCK = 200_000
 BLOCK = "block string, owner int, n int, low_bits int, high binary, low binary, repeated binary, places binary, doc_ids array<string>, digests binary"
 
@@ -113,9 +114,14 @@ def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
         .mapInPandas(read_marks, "doc_id string, suspect boolean, text_sha256 string")
         .withColumn("doc_id", F.col("doc_id").cast(id_type)))
     suspects = marked.where("suspect").drop("suspect")
-    groups = suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = checkpointed(suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    # A group with at least a thousandth of all suspects is looked up where its rows are, so none fills a task.
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    large = F.broadcast(groups.where(F.col("group_size") * LARGE_GROUPS >= total))
+    grouped = suspects.join(large, "text_sha256").unionByName(
+        suspects.join(large, "text_sha256", "left_anti").join(groups, "text_sha256"))
     alone = marked.where("not suspect").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
-    return suspects.join(groups, "text_sha256").select(*alone.columns).unionByName(alone).select(
+    return grouped.select(*alone.columns).unionByName(alone).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

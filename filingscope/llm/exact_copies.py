@@ -126,9 +126,20 @@ def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each text. Rows without a doc_id stay."""
-    dropped = exact_copies(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each text.
+
+    That is the row with the smallest doc_id, or one of them if it is repeated. Other
+    texts under the same doc_id are not touched.
+    """
+    copies = exact_copies(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept")
+    repeated = checkpointed(copies.where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    dropped = copies.where("not kept").drop("kept").unionByName(repeated)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), text_digest("text").alias("row_text"))
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_text") == F.col("text_sha256"))
+    left = rows.join(dropped, same, "left_anti")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["row_id", "row_text"]))
+    return left.select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

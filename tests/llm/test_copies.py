@@ -39,7 +39,12 @@ def test_exact_copies_match_grouped_texts(request, name):
 def test_only_copies_go(odd_documents):
     left = exact_copies.without_exact_copies(odd_documents)
     assert left.columns == odd_documents.columns
-    assert Counter(r.doc_id for r in left.collect()) == Counter([1, 3, 5, 6, 7, 7, 8, None, 9])
+    assert Counter(r.doc_id for r in left.collect()) == Counter([1, 3, 5, 6, 7, 8, None, 9])
+
+
+def test_a_copy_takes_no_other_text_of_its_id_along(spark):
+    docs = spark.createDataFrame([(1, "same"), (2, "same"), (2, "other"), (None, "same"), (None, "x"), (None, "x")], "doc_id long, text string")
+    assert Counter(map(tuple, exact_copies.without_exact_copies(docs).collect())) == Counter([(1, "same"), (2, "other"), (None, "x")])
 
 
 def weighted_jaccard(a, b):

@@ -6,7 +6,7 @@ Spark ML stages distributed over the activities; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, Window
@@ -33,30 +33,30 @@ def issue_code_model(train: DataFrame, features: int = 1 << 14):
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    labels = model.stages[3].labels
-    return model, labels
+    # The indexer is for training only: it drops rows whose code is missing or new to it.
+    *text_stages, index, classifier = model.stages
+    return PipelineModel([*text_stages, classifier]), index.labels
 
 
 def issue_code_classifier(activities_slice: DataFrame, train_until: int = TRAIN_UNTIL_YEAR):
     """Train on years up to ``train_until``, test on later years.
 
     Returns (test_predictions, scored_unlabelled): the first has activity_id,
-    actual and predicted; the second predicts a code for activities whose
-    code is NULL or empty.
+    actual and predicted; the second predicts a code for every activity whose
+    own code is missing or malformed, also for those without a description.
     """
-    code = clean_code(F.col("general_issue_code"))
-    text = F.col("description")
-    usable = activities_slice.filter(text.isNotNull() & (F.trim(text) != "")).withColumn("label_code", code)
-    labelled = usable.filter(F.col("label_code").rlike(CODE_PATTERN))
+    activities = activities_slice.select(
+        "activity_id", "filing_year", F.coalesce("description", F.lit("")).alias("description"),
+        clean_code(F.col("general_issue_code")).alias("actual"))
+    has_code = F.coalesce(F.col("actual").rlike(CODE_PATTERN), F.lit(False))
+    labelled = activities.filter(has_code & (F.trim("description") != ""))
     train = labelled.filter(F.col("filing_year") <= train_until)
     test = labelled.filter(F.col("filing_year") > train_until)
-    model, labels = issue_code_model(train.select("description", "label_code"))
+    model, labels = issue_code_model(train.select("description", F.col("actual").alias("label_code")))
     to_code = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    scored = to_code.transform(model.transform(test.select("activity_id", "description", "label_code")))
-    predictions = scored.select("activity_id", F.col("label_code").alias("actual"), "predicted")
-    missing = usable.filter(F.col("general_issue_code").isNull() | (F.trim(F.col("general_issue_code")) == ""))
-    filled = to_code.transform(model.transform(missing.select("activity_id", "description", "label_code")))
-    return predictions, filled.select("activity_id", "predicted")
+    predictions = to_code.transform(model.transform(test))
+    filled = to_code.transform(model.transform(activities.filter(~has_code)))
+    return predictions.select("activity_id", "actual", "predicted"), filled.select("activity_id", "predicted")
 
 
 def topic_keyword_suggestions(activities: DataFrame, tags: DataFrame, dictionary: TopicDictionary,

@@ -87,3 +87,16 @@ def test_mixed_texts_hold_the_words_taken(documents):
     mixed = source_mix.mixed_documents(documents)
     assert mixed.columns == documents.columns
     assert {r.doc_id: r.n for r in mixed.groupBy("doc_id").agg(F.sum(source_mix.n_words("text")).alias("n")).collect()} == want
+
+
+def test_mix_holds_rows_without_an_id_and_other_texts_of_an_id(spark, odd_documents):
+    # Made-up texts: no ids, one id for several texts and sources, and repeated rows.
+    rows = [(None if i % 3 else i % 5, f"w{i} " * (i % 7 + 1), "ab"[i % 2]) for i in range(60)] + [(None, "again and again", "a")] * 30 + [(9, "same text", "c")] * 9
+    for docs in (spark.createDataFrame(rows, "doc_id long, text string, source string"), spark.createDataFrame(rows[60:], "doc_id long, text string, source string"), odd_documents):
+        want = {r.source: int(r.target) for r in source_mix.mixed_words(docs).collect() if int(r.target)}
+        mixed = source_mix.mixed_documents(docs)
+        assert mixed.columns == docs.columns
+        assert {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(source_mix.n_words("text")).alias("n")).collect()} == want
+        known = {(r.doc_id, r.source, r.text) for r in docs.collect()}
+        cut = Counter(r.source for r in mixed.collect() if (r.doc_id, r.source, r.text) not in known)
+        assert all(n == 1 for n in cut.values())

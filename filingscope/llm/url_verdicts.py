@@ -7,13 +7,18 @@ any alias is explicitly allowed, else blocked if any alias is blocked.
 
 from __future__ import annotations
 
+import re
 import string
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
 
+ABSOLUTE = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*://")
+
 
 def url_part(url: str, part: int) -> F.Column:
     """The host (1) or path (2) of an absolute URL; empty for any other text and for null."""
@@ -24,12 +29,27 @@ def with_host_and_path(urls: DataFrame) -> DataFrame:
     return urls.withColumn("host", F.translate(url_part("url", 1), string.ascii_uppercase, string.ascii_lowercase)).withColumn("path", url_part("url", 2))
 
 
+def absolute_link(target: str, base: str, url: str) -> str | None:
+    """A link target as seen from the page ``url``, whose ``base`` tag may name another start; null if it is malformed."""
+    try:
+        return target if ABSOLUTE.match(target) else urljoin(urljoin(url, base), target)
+    except ValueError:
+        return None
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Canonical links and refresh redirects in the pages' own HTML, as (url, target) with absolute targets."""
+    """Canonical links and refresh redirects in the pages' own HTML, as (url, target); relative targets are made absolute."""
+
+    @F.pandas_udf("string")
+    def absolute(target: pd.Series, base: pd.Series, url: pd.Series) -> pd.Series:
+        return pd.Series(list(map(absolute_link, target, base, url)), dtype=object)
+
     canonical = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     refresh = F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>", 0)
+    base = F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
     targets = F.array(F.regexp_extract(canonical, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1), F.regexp_extract(refresh, r"(?i)\burl=[\"']?([^\"'\s>]+)", 1))
-    return pages.where(F.col("url").isNotNull()).select("url", F.explode(targets).alias("target")).where(F.col("target").contains("://"))
+    found = pages.where(F.col("url").isNotNull()).select("url", "html", F.explode(targets).alias("target")).where("target != ''")
+    return found.select("url", absolute("target", base, "url").alias("target")).where(F.col("target").rlike(ABSOLUTE.pattern))
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

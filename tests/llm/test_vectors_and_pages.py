@@ -49,6 +49,17 @@ def test_links_in_pages(spark):
     assert {tuple(r) for r in url_verdicts.page_links(pages).collect()} == {("http://x.org/c", "http://x.org/a"), ("http://x.org/c", "http://x.org/b")}
 
 
+def test_relative_links_in_pages(spark):
+    # Made-up addresses.
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [("https://x.org/a/b?q", canonical.format("/en/7") + refresh.format("//y.org/z")), ("http://x.org/a/b", canonical.format("../c?to=http://z.org/")),
+             ("http://x.org/a/d", '<base href="/base/">' + canonical.format("e")), ("no address", canonical.format("/f?to=http://z.org/")), ("http://x.org/g", canonical.format("//[bad"))]
+    links = url_verdicts.page_links(spark.createDataFrame(pages, "url string, html string"))
+    assert {tuple(r) for r in links.collect()} == {
+        ("https://x.org/a/b?q", "https://x.org/en/7"), ("https://x.org/a/b?q", "https://y.org/z"), ("http://x.org/a/b", "http://x.org/c?to=http://z.org/"),
+        ("http://x.org/a/d", "http://x.org/base/e")}
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     at = lambda h, m=0: dt.datetime(2024, 5, 1, h, m)
     full, none = "response", "revisit"

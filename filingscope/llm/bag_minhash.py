@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from .components import components
+from .exact_copies import text_digest, without_copies
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -137,33 +138,33 @@ def leading_elements(bag: np.ndarray, pivot: np.ndarray, similarity: float) -> n
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """A digest of each document's bag, the bag's size, and the hashes of its signature's bands: doc_id, digest, size, bands."""
+    """A digest of each document's bag, the bag's size, and the hashes of its signature's bands: doc_id, text_sha256, digest, size, bands."""
 
-    def rows(held: list[tuple[str, np.ndarray]]) -> pd.DataFrame:
-        ids, bags = zip(*held)
-        return pd.DataFrame({"doc_id": ids, "digest": [hashlib.md5(b.tobytes()).hexdigest() for b in bags],
+    def rows(held: list[tuple[str, str, np.ndarray]]) -> pd.DataFrame:
+        ids, texts, bags = zip(*held)
+        return pd.DataFrame({"doc_id": ids, "text_sha256": texts, "digest": [hashlib.md5(b.tobytes()).hexdigest() for b in bags],
                              "size": [len(b) for b in bags], "bands": band_hashes(bags)})
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
             held, n = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((doc_id, shingle_bag(text, known)))
-                n += len(held[-1][1])
+            for doc_id, text_sha256, text in zip(batch["doc_id"], batch["text_sha256"], batch["text"]):
+                held.append((doc_id, text_sha256, shingle_bag(text, known)))
+                n += len(held[-1][2])
                 if n >= SHINGLES_AT_ONCE:
                     yield rows(held)
                     held, n = [], 0
             if held:
                 yield rows(held)
 
-    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    made = texts.mapInPandas(sketch, "doc_id string, digest string, size int, bands array<long>")
+    texts = docs.select(F.col("doc_id").cast("string"), text_digest("text").alias("text_sha256"), F.coalesce("text", F.lit("")).alias("text"))
+    made = texts.mapInPandas(sketch, "doc_id string, text_sha256 string, digest string, size int, bands array<long>")
     return made.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def bags_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bags of the ``wanted`` documents (rep, digest): doc_id, bag."""
+    """The bags of the ``wanted`` documents (rep, first with doc_id and text_sha256): rep, bag."""
 
     @F.pandas_udf("binary")
     def bag(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -171,15 +172,15 @@ def bags_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in texts:
             yield pd.Series([shingle_bag(text, known).tobytes() for text in batch], dtype=object)
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, F.col("doc_id") == F.col("rep"))
-    return texts.select("doc_id", "digest", bag.asNondeterministic()("text").alias("bag")).where(
-        F.md5("bag") == F.col("digest")).select("doc_id", "bag").dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", text_digest("text").alias("text_sha256"), F.coalesce("text", F.lit("")).alias("text")).join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_sha256") == F.col("first.text_sha256")))
+    return texts.select("rep", bag("text").alias("bag")).dropDuplicates(["rep"])
 
 
 def with_bags(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """``pairs`` (a, b and others) with bag_a and bag_b."""
-    return pairs.join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b").join(
-        bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
+    return pairs.join(bags.select(F.col("rep").alias("b"), F.col("bag").alias("bag_b")), "b").join(
+        bags.select(F.col("rep").alias("a"), F.col("bag").alias("bag_a")), "a")
 
 
 def verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -222,14 +223,14 @@ def pairs_beside_pivots(stars: DataFrame, bags: DataFrame, similarity: float) ->
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The group of near duplicates of each document: doc_id, group_id, group_size, kept.
+    """The group of near duplicates of each document: doc_id, group_id, group_size, kept, text_sha256.
 
     Documents are linked when their bags are at least ``similarity`` alike, and a
-    group is all that links reach; its id is its smallest doc_id, which stays.
-    Words are split at white space, case aside. Equal bags are compared once, for
-    all their documents. Texts without words, null ones too, are groups of their
-    own, as are rows without a doc_id; rows with the same doc_id are one document
-    to the links, and all are returned.
+    group is all that links reach; its id is its smallest doc_id, which stays, or null
+    if none of its rows has one. Words are split at white space, case aside. Equal
+    bags are compared once, for all their documents. Texts without words, null ones
+    too, are groups of their own. Different texts with the same doc_id are documents
+    of their own; rows with the same doc_id and text are all kept or none.
 
     Documents that share a band of their signatures are first compared with the
     band's pivot, the one that shares most bands with others. Where that leaves the
@@ -237,14 +238,18 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     compared too, so what one pair lacks another can't hide.
     """
     all_docs = checkpointed(sketches(docs))
-    words = all_docs.where("size > 0 and doc_id is not null")
-    reps = checkpointed(words.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.min("size").alias("size"), F.min("bands").alias("bands")))
-    banded = reps.select("rep", "digest", "size", F.explode("bands").alias("band"))
+    words = all_docs.where("size > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha256"))
+    # Bags are numbered as they are written, so links need neither ids nor digests.
+    reps = checkpointed(words.groupBy("digest").agg(
+        first.alias("first"), F.count("*").alias("n_docs"), F.min("size").alias("size"), F.min("bands").alias("bands")
+    ).withColumn("rep", F.monotonically_increasing_id()))
+    banded = reps.select("rep", "first.doc_id", "size", F.explode("bands").alias("band"))
     shared = checkpointed(banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
-    bags = checkpointed(bags_of(docs, shared.select("rep", "digest").distinct()))
+    bags = checkpointed(bags_of(docs, reps.join(shared, "rep", "left_semi").select("rep", "first")))
 
     ranked = shared.join(shared.groupBy("rep").agg(F.sum("n").alias("met")), "rep")
-    pivots = ranked.groupBy("band").agg(F.min(F.struct(-F.col("met"), "rep", "size")).alias("pivot"))
+    pivots = ranked.groupBy("band").agg(F.min(F.struct(-F.col("met"), "doc_id", "rep", "size")).alias("pivot"))
     stars = checkpointed(shared.join(pivots, "band").where("rep != pivot.rep").select(
         F.col("pivot.rep").alias("a"), F.col("pivot.size").alias("size_a"), F.col("rep").alias("b"), "size").distinct())
     close = F.least("size", "size_a") >= similarity * F.greatest("size", "size_a")
@@ -258,22 +263,21 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     if not found.isEmpty():
         groups = components(links.unionByName(found))
 
-    members = (
-        all_docs.select("doc_id", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
-        .join(reps.select("digest", "rep"), "digest", "left")
-        .join(groups, F.col("rep") == F.col("node"), "left")
-        .select("doc_id", F.coalesce("component", "rep", "doc_id").alias("group_id")))
-    sizes = members.groupBy(F.col("group_id").alias("sized")).agg(F.count("*").alias("group_size"))
-    return members.join(sizes, F.col("group_id").eqNullSafe(F.col("sized"))).select(
-        "doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
+    grouped = reps.join(groups, F.col("rep") == F.col("node"), "left").select("digest", "first", "n_docs", F.coalesce("component", "rep").alias("group"))
+    whole = grouped.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n_docs").alias("group_size"))
+    members = words.select("doc_id", "text_sha256", "digest").join(grouped.select("digest", "group").join(whole, "group"), "digest")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("text_sha256") == F.col("keep.text_sha256"))
+    alone = all_docs.where("size = 0").select(
+        "doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
+    return members.select("doc_id", F.col("keep.doc_id").alias("group_id"), "group_size", kept.alias("kept"), "text_sha256").unionByName(alone)
 
 
 def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates. Rows without a doc_id stay."""
-    dropped = near_copies(docs, similarity).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates."""
+    copies = near_copies(docs, similarity).where("group_size > 1").select("doc_id", "text_sha256", "kept")
+    return without_copies(docs, checkpointed(copies))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of near duplicates among all documents."""
-    return near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_copies(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_sha256")

@@ -125,13 +125,8 @@ def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text.
-
-    That is the row with the smallest doc_id, or one of them if it is repeated. Other
-    texts under the same doc_id are not touched.
-    """
-    copies = exact_copies(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept")
+def without_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``copies`` (doc_id, text_sha256, kept) doesn't keep, and with one of each repeated row it keeps."""
     repeated = checkpointed(copies.where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     dropped = copies.where("not kept").drop("kept").unionByName(repeated)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), text_digest("text").alias("row_text"))
@@ -142,6 +137,15 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     return left.select("row.*")
 
 
+def without_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each text.
+
+    That is the row with the smallest doc_id, or one of them if it is repeated. Other
+    texts under the same doc_id are not touched.
+    """
+    return without_copies(docs, exact_copies(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept"))
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The exact copies among all documents."""
     return exact_copies(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -115,6 +115,16 @@ def test_near_copies_of_odd_rows(odd_documents, no_documents):
     assert bag_minhash.near_copies(no_documents).count() == 0
 
 
+def test_near_copies_without_an_id_or_under_a_shared_one_go(spark):
+    """Made-up texts in pairs that differ in their last word."""
+    a, b, c, d = ([" ".join(f"{x}{i}" for i in range(40)) + end for end in ("", " more")] for x in "abcd")
+    rows = [(1, a[0]), (1, b[0]), (2, a[1]), (3, b[1]), (None, c[0]), (None, c[1]), (None, c[1]), (None, d[0]), (4, d[1]), (None, ""), (None, None), (5, "x y"), (5, "x y")]
+    left = Counter(map(tuple, bag_minhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    one_of_c = [x for x in left if x[1] in c]
+    assert len(one_of_c) == 1
+    assert left == Counter([(1, a[0]), (1, b[0]), *one_of_c, (4, d[1]), (None, ""), (None, None), (5, "x y")])
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, None), (101, 100)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "x long, y long")).collect()}

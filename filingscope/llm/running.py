@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 BUCKET_BITS = 10
 
 
@@ -30,3 +32,23 @@ def totals_before(rows: DataFrame, group: str, value: str, key: str, ties: list[
         .withColumn("before", F.col("before") + F.col("range_before"))
         .select(*rows.columns, "before")
     )
+
+
+def in_stretches(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """``rows`` sorted into ranges, written, with the number of each row's range as ``stretch``; a long group spans several."""
+    return checkpointed(rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id()))
+
+
+def running_totals(rows: DataFrame, group: str, order: list[str | Column], values: dict[str, Column]) -> DataFrame:
+    """``rows`` of ``in_stretches`` with running sums within ``group``, the row itself included, by name.
+
+    A window adds up within a stretch; sums of the group's earlier stretches, at
+    most one for each range, give the rest.
+    """
+    sums = rows.groupBy(F.col(group).alias("of"), F.col("stretch").alias("at")).agg(*[F.sum(v).alias(f"all_{c}") for c, v in values.items()])
+    earlier = Window.partitionBy("of").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("of", "at", *[F.coalesce(F.sum(f"all_{c}").over(earlier), F.lit(0)).alias(f"all_{c}") for c in values])
+    within = Window.partitionBy(group, "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({c: F.sum(v).over(within) for c, v in values.items()}).join(
+        before, F.col(group).eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at"))).select(
+        *rows.columns, *[(F.col(c) + F.col(f"all_{c}")).alias(c) for c in values])

@@ -85,7 +85,8 @@ def subtree_sums(nodes: DataFrame, paths: DataFrame, values: list[str]) -> DataF
     while not open_.isEmpty():
         wholes = open_.where("node = top AND depth = top_depth").select(*component, F.col("weight").alias("whole"))
         # Two subtrees can't both hold half of the weight, so the nodes that do are a path from the top down.
-        centres = open_.join(wholes, component).where("2 * weight >= whole").groupBy(*component).agg(
+        # They are few; dealing them anew lets Spark split the join where a component is large.
+        centres = open_.join(wholes, component).where("2 * weight >= whole").repartition("node", "depth").groupBy(*component).agg(
             F.max(F.struct("depth", "node", "weight")).alias("centre"), F.max("whole").alias("whole"))
         placed = checkpointed(
             open_.join(centres, component)

@@ -206,6 +206,10 @@ def sanitised(docs: DataFrame, share: float = SHARE, phrasings: int = PHRASINGS)
         *[hide(docs["text"], "found", "terms").alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
+def count_of(kind: str) -> Column:
+    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def span_list(spans: str, kind: Column | None = None) -> Column:
     """Spans as kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"] if kind is None else kind, s["start"], s["end"])), ",")
@@ -215,5 +219,4 @@ def document_disclosures(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of all documents, and the words that give it away, as counts and lists of spans."""
     rows = disclosures(spark.read.parquet(f"{folder}/documents.parquet"))
     base, more = span_list("found"), span_list("terms", F.lit("term"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return rows.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), F.concat_ws(",", F.when(base != "", base), F.when(more != "", more)).alias("spans"))
+    return rows.select("doc_id", *map(count_of, KINDS), F.sha2(base, 256).alias("base_sha256"), F.concat_ws(",", F.when(base != "", base), F.when(more != "", more)).alias("spans"))

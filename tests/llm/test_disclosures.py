@@ -1,5 +1,6 @@
 """Personal data and words that give it away. All addresses, numbers and names are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -60,6 +61,18 @@ def test_words_that_give_an_address_away_are_generalised(spark):
     assert hidden[8] == text[8] and "[email]" in hidden[250] and len(hidden) == 258
 
 
+def test_lists_of_spans(spark, small):
+    texts = dict(spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect())
+    rows = disclosures.document_disclosures(spark, small).collect()
+    assert len(rows) == len(texts) and sum(r.n_email + r.n_ip + r.n_card + r.n_phone for r in rows) > 0
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id])
+        written = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in PATTERNS]
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert r.spans.startswith(written) and all(s.startswith("term:") for s in r.spans[len(written):].strip(",").split(",") if s)
+
+
 def test_kinds_that_disclose_as_much_are_removed(spark):
     """No other number occurs anywhere, so the kind alone would still point to the address."""
     words = spark.createDataFrame([("7731", 8), ("Bluefin", 8), ("Ann", 100_000), ("the", 900_000)], "word string, n long")

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from .running import totals_before
-from .tokenizing import text_encoder
+from .tokenizing import TextEncoder
 
+PIECES_AT_ONCE = 1000  # at most 4 KB each
 PLAN = "length int, first_rank long, n long, first_sequence long, offset long"
 
 
@@ -39,21 +40,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     text is an empty one, whose only token is ``end_id``. Rows with the same
     doc_id, or none, each give their own pieces.
     """
-    end = end_id.to_bytes(4, "little")
+    end, columns = end_id.to_bytes(4, "little"), ["doc_id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer_file)
-        encoder.clear()
+        encoder = TextEncoder(tokenizer_file)  # goes with the task; later ones need the memory
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(batch.pop("doc_id"), batch.pop("text")):
                 ids = encoder.ids(text) + end
                 n = len(ids) // 4
                 start, stop = 0, n % capacity or capacity
                 for piece in range(-(-n // capacity)):
                     rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop]))
                     start, stop = stop, stop + capacity
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                    if len(rows) == PIECES_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids binary")

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
@@ -126,15 +126,17 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
-def leading_elements(bag: np.ndarray, pivot: np.ndarray, similarity: float) -> np.ndarray:
-    """The first elements of a bag, those that ``pivot`` lacks before the others.
+def n_leading(size: float, similarity: float):
+    """How many elements of a bag come first: in any order that is the same for all, bags that are alike enough have one of these in common."""
+    return np.floor((1 - similarity) * size + 1e-6).astype(int) + 1
 
-    In any order that is the same for all bags, two that are alike enough have one
-    of these in common, since what comes later is less than their overlap.
-    """
+
+def beside_pivot(bag: np.ndarray, pivot: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a bag that ``pivot`` lacks and, if those are too few to lead, as many others as are missing."""
     own = elements(bag)
     known = np.isin(own, elements(pivot), assume_unique=True)
-    return np.concatenate([own[~known], own[known]])[:int((1 - similarity) * len(own) + 1e-6) + 1]
+    lacking = own[~known]
+    return lacking, own[known][:max(0, n_leading(len(own), similarity) - len(lacking))]
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -197,19 +199,25 @@ def pairs_beside_pivots(stars: DataFrame, bags: DataFrame, similarity: float) ->
     """Pairs (a, b) around the same pivot that may be alike and are in different groups.
 
     ``stars`` has a (the pivot), b, size and group. Documents around a pivot have
-    most in common with it, so what it lacks is rare among them and comes first
-    in their leading elements. Only documents that share such an element, early
+    most in common with it, so what it lacks comes first among their elements, and
+    there what the fewest of them hold: where the pivot alone was changed, all others
+    still have the same. Only documents that share such an element, early
     enough in both to leave room for the overlap, are paired: many variants of one
     text, each with changes of its own, give hardly any pairs.
     """
 
-    @F.pandas_udf("array<long>")
-    def leading(bag: pd.Series, pivot: pd.Series) -> pd.Series:
-        return pd.Series([leading_elements(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), similarity).view(np.int64)
-                          for x, y in zip(bag, pivot)], dtype=object)
-
-    found = checkpointed(with_bags(stars, bags).select("a", "b", "size", "group", F.posexplode(leading("bag_b", "bag_a")).alias("at", "element"))
-                         .select(F.xxhash64("a", "element").alias("key"), "b", "size", "group", (F.col("size") - F.col("at")).alias("rest")))
+    @F.pandas_udf("array<struct<known boolean, element long>>")
+    def beside(bag: pd.Series, pivot: pd.Series) -> pd.Series:
+        both = (beside_pivot(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), similarity) for x, y in zip(bag, pivot))
+        return pd.Series([[(side == 1, e) for side in (0, 1) for e in sides[side].view(np.int64).tolist()] for sides in both], dtype=object)
+
+    held = checkpointed(with_bags(stars, bags).select("a", "b", "size", "group", F.inline(beside("bag_b", "bag_a"))).select(
+        F.xxhash64("a", "element").alias("key"), "known", "a", "b", "size", "group"))
+    holders = held.where("not known").groupBy("key").agg(F.count("*").alias("holders"))
+    order = Window.partitionBy("a", "b").orderBy("known", "holders", "key")
+    ordered = held.join(holders, "key", "left").withColumn("at", F.row_number().over(order) - 1)
+    found = checkpointed(ordered.where(F.col("at") <= F.floor((1 - similarity) * F.col("size") + 1e-6)).select(
+        "key", "b", "size", "group", (F.col("size") - F.col("at")).alias("rest")))
     # The largest partner that an element leaves room for must not be smaller than all that have the element.
     room = F.col("rest") * (1 + similarity) / similarity - F.col("size") + 1e-6
     least = found.groupBy("key").agg(F.min("size").alias("least"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import numpy as np
 
@@ -81,3 +82,36 @@ def test_revisits_find_the_latest_earlier_response(spark):
         7: (2, "unverified", None), 8: (None, "missing", None), 9: (None, "missing", None)}
     assert got[4].headers == {"etag": "v2", "date": "new", "content-type": "text/html"}
     assert revisits.resolved_revisits(frame.limit(0)).count() == 0
+
+
+RECORDS = "record_id long, url string, captured_at timestamp, kind string, status int, headers map<string,string>, payload string"
+
+
+def test_revisits_pass_over_errors_and_compare_weakly(spark):
+    at = lambda h: dt.datetime(2024, 5, 1, h)
+    records = [
+        (1, "http://x.org/a", at(1), "response", 200, {"etag": 'W/"v1"'}, "good"), (1, "http://x.org/a", at(1), "response", 200, {"etag": 'W/"v1"'}, "good"),
+        (2, "http://x.org/a", at(2), "response", 503, {"etag": '"down"'}, "try later"), (3, "http://x.org/a", at(2), "response", 206, {"etag": '"v1"'}, "go"),
+        (4, "http://x.org/a", at(3), "revisit", 304, {"etag": '"v1"'}, None), (4, "http://x.org/a", at(3), "revisit", 304, {"etag": '"v1"'}, None),
+        (None, "http://x.org/a", at(4), "revisit", 304, {"etag": '"v1"'}, None)]
+    got = revisits.resolved_revisits(spark.createDataFrame(records, RECORDS)).collect()
+    assert sorted((str(r.record_id), r.state, r.original_id, r.payload) for r in got) == [("4", "resolved", 1, "good")] * 2 + [("None", "resolved", 1, "good")]
+
+
+def test_revisits_equal_a_search_of_all_responses(spark):
+    rng, start = random.Random(9), dt.datetime(2024, 5, 1)
+    records = []
+    for i in range(600):
+        full = rng.random() < 0.4
+        headers = {k: rng.choice(["1", "2"]) for k in ("etag", "last-modified") if rng.random() < 0.8}
+        records.append((i, f"http://x.org/{rng.randint(0, 5)}", start + dt.timedelta(minutes=rng.randint(0, 600)), "response" if full else "revisit",
+                        rng.choice([200, 200, 404]) if full else 304, headers, f"page {i}" if full else None))
+    want = {}
+    for i, url, at, kind, _, headers, _ in records:
+        if kind == "revisit":
+            last = max((r for r in records if r[1] == url and r[2] < at and r[4] == 200), key=lambda r: (r[2], r[0]), default=None)
+            shared = [k for k in ("etag", "last-modified") if last and k in headers and k in last[5]]
+            state = "missing" if not last else "unverified" if not shared else "resolved" if headers[shared[0]] == last[5][shared[0]] else "changed"
+            want[i] = (last and last[0], state, last[6] if state == "resolved" else None)
+    got = {r.record_id: (r.original_id, r.state, r.payload) for r in revisits.resolved_revisits(spark.createDataFrame(records, RECORDS)).collect()}
+    assert got == want

@@ -73,16 +73,30 @@ def backfill_pages(page_log: DataFrame) -> DataFrame:
         F.max(F.col("next_url").isNull().cast("int")).alias("reached_end"))
 
 
+def loaded_pages(progress: DataFrame) -> DataFrame:
+    """The last loaded page of each year that has a usable one: filing_year, saved_page."""
+    saved = progress.filter(F.col("key").startswith(PAGE_PREFIX)).select(
+        F.substring_index("key", "_", -1).try_cast("int").alias("filing_year"),
+        F.trim("value").try_cast("int").alias("saved_page")).filter(F.col("filing_year").isNotNull())
+    return saved.groupBy("filing_year").agg(F.max("saved_page").alias("saved_page"))
+
+
+def with_pages_loaded(progress: DataFrame, years: DataFrame) -> DataFrame:
+    """The next loader state after pages of ``years`` (filing_year, last_page, done) were loaded."""
+    year = F.col("filing_year").cast("string")
+    pages = years.select(F.concat(F.lit(PAGE_PREFIX), year).alias("key"), F.col("last_page").cast("string").alias("value"))
+    finished = years.where("done").select(F.concat(F.lit(DONE_PREFIX), year).alias("key"), F.lit("1").alias("value"))
+    updates = pages.unionByName(finished)
+    return progress.join(updates.select("key"), "key", "left_anti").unionByName(updates)
+
+
 def resume_backfill_plan(progress: DataFrame, page_log: DataFrame, start_year: int = 1999,
                          end_year: int = 2026) -> DataFrame:
     """Years of a range still to fetch, with the page to resume at."""
     spark = progress.sparkSession
     years = spark.range(start_year, end_year + 1).select(F.col("id").cast("int").alias("filing_year"))
     done = done_years(progress).withColumnRenamed("year", "filing_year")
-    saved = progress.filter(F.col("key").startswith(PAGE_PREFIX)).select(
-        F.substring_index("key", "_", -1).try_cast("int").alias("filing_year"),
-        F.trim("value").try_cast("int").alias("saved_page")).filter(F.col("filing_year").isNotNull())
-    saved = saved.groupBy("filing_year").agg(F.max("saved_page").alias("saved_page"))
+    saved = loaded_pages(progress)
     logged = backfill_pages(page_log)
     todo = years.join(done, "filing_year", "left_anti").join(saved, "filing_year", "left").join(logged, "filing_year", "left")
     last = F.coalesce(F.greatest("saved_page", "max_page"), F.lit(0))
@@ -92,10 +106,5 @@ def resume_backfill_plan(progress: DataFrame, page_log: DataFrame, start_year: i
 
 def record_backfill_progress(progress: DataFrame, page_log: DataFrame) -> DataFrame:
     """Next loader state: last page per backfilled year, done flags for finished years, other keys kept."""
-    logged = backfill_pages(page_log)
-    page_keys = logged.select(F.concat(F.lit(PAGE_PREFIX), F.col("filing_year").cast("string")).alias("key"),
-                              F.col("max_page").cast("string").alias("value"))
-    done_keys = logged.filter(F.col("reached_end") == 1).select(
-        F.concat(F.lit(DONE_PREFIX), F.col("filing_year").cast("string")).alias("key"), F.lit("1").alias("value"))
-    updates = page_keys.unionByName(done_keys)
-    return progress.join(updates.select("key"), "key", "left_anti").unionByName(updates)
+    years = backfill_pages(page_log).select("filing_year", F.col("max_page").alias("last_page"), (F.col("reached_end") == 1).alias("done"))
+    return with_pages_loaded(progress, years)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import activity_key, client_name_surrogate, name_key
@@ -166,8 +166,8 @@ def latest_filings_raw(arrivals: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["filing_uuid"])
 
 
-def filings_from_raw(latest_raw: DataFrame) -> DataFrame:
-    """Typed filings table from latest raw arrivals (arrival order kept for merges)."""
+def filings_from_raw(latest_raw: DataFrame, *more: Column | str) -> DataFrame:
+    """Typed filings table from latest raw arrivals (arrival order kept for merges), with ``more`` columns of these."""
     c = F.col("client")
     return latest_raw.select(
         "filing_uuid", "filing_type", "filing_type_display", "filing_year", "filing_period",
@@ -178,10 +178,34 @@ def filings_from_raw(latest_raw: DataFrame) -> DataFrame:
         "expenses_method", "posted_by_name",
         F.col("registrant.id").alias("registrant_id"),
         F.when(c.isNotNull(), resolved_client_id(c["id"], c["name"])).alias("client_id"),
-        version(),
+        version(), *more,
     )
 
 
+def with_tree_digest(filings: DataFrame) -> DataFrame:
+    """``filings`` with a digest of each filing's rows in all tables instead of its nested ``lobbying_activities``.
+
+    Two arrivals have the same digest exactly when the store would hold the same rows
+    for both: repeated bodies and people count, their order doesn't, and an
+    empty list is as good as none.
+    """
+    def text(*columns: Column) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+    def rows(entries: Column, row) -> Column:
+        return F.array_sort(F.transform(F.coalesce(entries, F.array()), row))
+
+    def activity(a: Column) -> Column:
+        people = F.filter(a["lobbyists"], lambda x: x["lobbyist"]["id"].isNotNull())
+        return text(a["general_issue_code"].alias("code"), a["general_issue_code_display"].alias("display"), a["description"].alias("text"),
+                    a["foreign_entity_issues"].alias("foreign"), rows(a["government_entities"], lambda e: text(e["id"].alias("id"), e["name"].alias("name"))).alias("bodies"),
+                    rows(people, lambda x: text(x["lobbyist"]["id"].alias("id"), x["covered_position"].alias("position"), x["new"].alias("new"))).alias("people"))
+
+    activities = F.transform(F.coalesce("lobbying_activities", F.array()), activity)
+    own = [F.col(c) for c in FILINGS_COLUMNS]
+    return filings.withColumn("_tree", F.sha2(text(*own, activities.alias("activities")), 256)).drop("lobbying_activities")
+
+
 def activity_tree(latest_raw: DataFrame) -> DataFrame:
     """One row per activity of the latest filing versions, nested lists still attached."""
     exploded = latest_raw.select("filing_uuid", version(), F.posexplode("lobbying_activities").alias("position", "a"))

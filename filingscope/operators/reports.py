@@ -260,3 +260,68 @@ def retag_diff(activities: DataFrame, before, after) -> DataFrame:
         F.transform(F.array_except("old", "new"), lambda t: F.struct(t.alias("topic_key"), F.lit("removed").alias("change"))),
     ).alias("c"))
     return changes.select("activity_id", F.explode("c").alias("x")).select("activity_id", "x.topic_key", "x.change")
+
+
+def topic_overview(activities_slice: DataFrame, topics: DataFrame, years_covered: Sequence[int]) -> DataFrame:
+    """Per topic: filings, organizations, filings of the latest covered year and the one before, and the top organization.
+
+    An organization is a non-empty name key; the one with most filings leads, ties to the smaller key.
+    """
+    latest = max(years_covered, default=None)
+    before = latest - 1 if latest is not None and latest - 1 in years_covered else None
+    rows = activities_slice.select("filing_uuid", "filing_year", name_key(F.col("client_name")).alias("name_key"), F.explode("topics").alias("topic_key"))
+    # A filing has one year and one client, so it counts once for each topic.
+    per_org = rows.distinct().groupBy("topic_key", "name_key").agg(
+        F.count("*").alias("filings"), *[F.count_if(F.col("filing_year") == F.lit(year)).alias(name) for year, name in ((latest, "latest"), (before, "previous"))])
+    named = F.col("name_key") != ""
+    per_topic = per_org.groupBy("topic_key").agg(
+        F.sum("filings").alias("filings"), F.count_if(named).alias("organizations"), F.sum("latest").alias("latest"), F.sum("previous").alias("previous"),
+        F.min(F.when(named, F.struct((-F.col("filings")).alias("order"), "name_key"))).alias("top"))
+    none = F.lit(None).cast("bigint")
+    return topics.select("topic_key").join(per_topic, "topic_key", "left").select(
+        "topic_key", F.coalesce("filings", F.lit(0)).alias("filings"), F.coalesce("organizations", F.lit(0)).alias("organizations"),
+        F.lit(latest).cast("int").alias("latest_year"),
+        (none if latest is None else F.coalesce("latest", F.lit(0))).alias("latest_filings"),
+        (none if before is None else F.coalesce("previous", F.lit(0))).alias("previous_filings"),
+        F.col("top.name_key").alias("top_name_key"), (-F.col("top.order")).alias("top_filings"))
+
+
+def topic_client_turnover(activities_slice: DataFrame, progress: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per topic and covered year: organizations active, and those that stayed, came or left since the year before.
+
+    Each organization's year counts for itself and, as the year before, for the next
+    one, so neighbouring years are compared in one pass. Without a covered year
+    before there is nothing to compare with.
+    """
+    active = activities_slice.select("filing_year", name_key(F.col("client_name")).alias("name_key"), F.explode("topics").alias("topic_key")).where(
+        (F.col("name_key") != "") & F.col("filing_year").isNotNull()).distinct()
+    sides = F.explode(F.array(F.struct(F.col("filing_year").alias("year"), F.lit(True).alias("now")), F.struct((F.col("filing_year") + 1).alias("year"), F.lit(False).alias("now"))))
+    years = active.select("topic_key", "name_key", sides.alias("s")).groupBy("topic_key", F.col("s.year").alias("filing_year"), "name_key").agg(
+        F.bool_or("s.now").alias("now"), F.bool_or(~F.col("s.now")).alias("before"))
+    counts = years.groupBy("topic_key", "filing_year").agg(
+        F.count_if("now").alias("organizations"), F.count_if(F.col("now") & F.col("before")).alias("stayed"),
+        F.count_if(F.col("now") & ~F.col("before")).alias("gained"), F.count_if(~F.col("now")).alias("dropped"))
+    covered = done_years(progress).agg(F.collect_list("year").alias("covered"))
+    grid = with_scalar_row(topics.select("topic_key"), covered).select("topic_key", F.explode("covered").alias("filing_year"), "covered")
+    out = grid.withColumn("comparable", F.array_contains("covered", F.col("filing_year") - 1)).join(counts, ["topic_key", "filing_year"], "left")
+    return out.select("topic_key", "filing_year", F.coalesce("organizations", F.lit(0)).alias("organizations"),
+                      *_gap_or_zero(out, F.col("comparable"), ("stayed", "gained", "dropped")))
+
+
+def topic_trend_by_client_state(activities_slice: DataFrame, filings_slice: DataFrame, progress: DataFrame, topics: DataFrame,
+                                start_year: int = 1999, end_year: int = 2026) -> DataFrame:
+    """Per topic, year and client state: activities, filings and clients; gaps when uncovered. A missing state is a state of its own."""
+    of_filing = filings_slice.select("filing_uuid", "client_state")
+    tagged = activities_slice.where(F.col("filing_year").between(start_year, end_year) & (F.size("topics") > 0)).select(
+        "filing_year", "filing_uuid", "client_id", "topics").join(of_filing, "filing_uuid")
+    counts = _counts(tagged.withColumn("topic_key", F.explode("topics")), ["topic_key", "filing_year", "client_state"]).withColumnsRenamed(
+        {"topic_key": "of_topic", "filing_year": "of_year", "client_state": "of_state"})
+    # Every state with every topic and year, as the dictionary and the range have them.
+    keys = topics.agg(F.collect_set("topic_key").alias("keys"))
+    covered = done_years(progress).agg(F.collect_list("year").alias("covered"))
+    states = with_scalar_row(with_scalar_row(of_filing.select("client_state").distinct(), keys), covered)
+    grid = states.select("client_state", "covered", F.explode("keys").alias("topic_key")).select(
+        "*", F.explode(F.sequence(F.lit(start_year), F.lit(end_year))).alias("filing_year"))
+    out = grid.join(counts, (F.col("topic_key") == F.col("of_topic")) & (F.col("filing_year") == F.col("of_year"))
+                    & F.col("client_state").eqNullSafe(F.col("of_state")), "left")
+    return out.select("topic_key", "filing_year", "client_state", *_gap_or_zero(out, F.array_contains("covered", F.col("filing_year"))))

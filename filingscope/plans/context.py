@@ -12,6 +12,7 @@ from ..operators.flatten import Store, build_store
 from ..operators.slices import activities_slice, filings_slice, org_first_seen
 from ..operators.topics import TopicDictionary, load_dictionary, tag_topics, with_topics
 from ..sources.landed import read_arrivals, read_page_log, read_progress, read_topic_dictionary
+from ..sources.published import Published, open_published
 
 
 @dataclass
@@ -73,6 +74,11 @@ def landed(spark: SparkSession, folder: str) -> Landed:
     return Landed(spark, folder)
 
 
+def opened(spark: SparkSession, folder: str) -> Landed | Published:
+    """The slices of a folder: those published there or, where there are none, those of its landed tables."""
+    return open_published(spark, folder) or Landed(spark, folder)
+
+
 def contract(df: DataFrame, columns: list[str]) -> DataFrame:
     """Project to the public column list (drops internal helper columns)."""
     return df.select(*[F.col(c) for c in columns])

@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import timestamp_text
+from ..operators import reports
 from ..operators.coverage import with_scalar_row, year_coverage
 from ..operators.flatten import Store, build_store
 from ..operators.slices import activities_slice, filings_slice, org_first_seen
 from ..operators.topics import TopicDictionary, with_topics
+from ..schemas import TOPIC_DICTIONARY
 from ..session import new_work_dir
-from ..sources.store import read_store, write_store
+from ..sources.landed import table_path
+from ..sources.published import open_published
+from ..sources.store import read_store, write_store, write_table
 from .context import landed
 
 SLICE_FILES = {"filings": "filings.parquet", "activities": "activities.parquet",
                "org_first_seen": "org_first_seen.parquet"}
 # Rows per Parquet row group of the large slices: few, large groups suit range reads.
 ROW_GROUP_ROWS = 500_000
-# What a reader needs of the manifest; a null posting time is left out of the file.
-MANIFEST = ("files struct<filings string, activities string, org_first_seen string>, "
-            "row_counts struct<filings bigint, activities bigint, org_first_seen bigint>, min_dt_posted string, max_dt_posted string")
 
 
 def write_slice(df: DataFrame, path: str, sort_col: str | None = "dt_posted") -> None:
@@ -57,7 +58,7 @@ def manifest_frame(spark: SparkSession, out_dir: str, progress: DataFrame, built
 
 def publish(store: Store, dictionary: TopicDictionary, progress: DataFrame, out_dir: str,
             built_at: datetime | None = None) -> DataFrame:
-    """Retag, recompute first-seen, write the slices, then the manifest; returns the manifest row."""
+    """Retag, recompute first-seen, write the slices and the topics they use, then the manifest; returns the manifest row."""
     spark = store.filings.sparkSession
     built_at = built_at or datetime.fromtimestamp(int(time.time()), tz=timezone.utc)
     tagged = with_topics(store.activities, dictionary)
@@ -67,6 +68,8 @@ def publish(store: Store, dictionary: TopicDictionary, progress: DataFrame, out_
     first = spark.read.parquet(f"{out_dir}/{SLICE_FILES['org_first_seen']}")
     write_slice(filings_slice(store, first), f"{out_dir}/{SLICE_FILES['filings']}")
     write_slice(activities_slice(store, tagged), f"{out_dir}/{SLICE_FILES['activities']}")
+    topics = [(t.key, t.label, list(t.keywords), list(t.codes), list(t.strip_patterns)) for t in dictionary.topics]
+    write_table(spark.createDataFrame(topics, TOPIC_DICTIONARY), table_path(out_dir, "topic_dictionary"))
     manifest = manifest_frame(spark, out_dir, progress, built_at)
     manifest.coalesce(1).write.mode("overwrite").json(f"{out_dir}/manifest.json")
     return spark.read.schema(manifest.schema).json(f"{out_dir}/manifest.json")
@@ -108,11 +111,13 @@ def read_published_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per slice named in the manifest: rows read back, manifest rows and whether they agree."""
-    m = spark.read.schema(MANIFEST).json(f"{out_dir}/manifest.json").collect()[0]
+    published = open_published(spark, out_dir)
+    if published is None:
+        raise FileNotFoundError(f"no manifest in {out_dir}")
+    m = published.manifest
     rows = []
     for name in ("filings", "activities", "org_first_seen"):
-        file = m["files"][name]
-        df = spark.read.parquet(f"{out_dir}/{file}")  # a missing file raises here
+        df = published.slice(name)  # a missing file raises here
         stats = df.agg(F.count(F.lit(1)).alias("rows"),
                        *([F.min("dt_posted").alias("lo"), F.max("dt_posted").alias("hi")] if name == "filings" else []))
         manifest_rows = int(m["row_counts"][name])
@@ -127,3 +132,17 @@ def check_published(spark: SparkSession, out_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def published_topic_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then answer a dashboard's opening view from the published files alone."""
+    out, _ = _publish_landed(spark, folder)
+    return topic_overview(spark, out)
+
+
+def topic_overview(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each topic's size, latest year and leading organization in the dataset published in ``out_dir``."""
+    published = open_published(spark, out_dir)
+    if published is None:
+        raise FileNotFoundError(f"no manifest in {out_dir}")
+    return reports.topic_overview(published.activities_slice, published.dictionary_table, published.manifest["years_covered"] or [])

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_keywords, code_gate, keyword_pattern, mask_patterns
 
-# Upper bound on dictionary rows read to the driver; a dictionary is configuration.
-
 
 @dataclass(frozen=True)
 class Topic:

@@ -1,4 +1,4 @@
-"""Loading jobs: backfill, incremental merges, refresh, quarantine and loader bookkeeping.
+"""Loading jobs: backfill, incremental merges, quarantine and loader bookkeeping.
 
 Jobs that write take their output folder under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), a new folder per run.
@@ -6,12 +6,10 @@ checkpoint folder (``spark.checkpoint.dir``), a new folder per run.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import is_blank, wall_clock
+from ..functions.parse import is_blank
 from ..operators import coverage, flatten, merge
 from ..operators.flatten import Store, build_store
 from ..operators.topics import tag_topics
@@ -20,9 +18,7 @@ from ..session import new_work_dir
 from ..sources.landed import arrivals_of_kind, posted_since
 from ..sources.store import read_store, write_store, write_table
 from .context import contract, landed
-from .publish import publish
 
-OVERLAP_DAYS = 3
 DEFAULT_SINCE = "2026-12-01 00:00:00"
 
 
@@ -121,34 +117,6 @@ def ingest_since(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE) -
                                  "income", "expenses", "registrant_id", "client_id")
 
 
-def refresh_cutoff(filings: DataFrame, overlap_days: int = OVERLAP_DAYS) -> datetime:
-    """Newest stored posting time minus the overlap, to whole seconds; an error on an empty store."""
-    row = filings.agg(F.max("dt_posted").alias("m")).collect()[0]
-    if row["m"] is None:
-        raise RuntimeError("refresh needs a store holding at least one posted filing")
-    return row["m"].replace(microsecond=0) - timedelta(days=overlap_days)
-
-
-def refresh_incremental(spark: SparkSession, folder: str, overlap_days: int = OVERLAP_DAYS) -> DataFrame:
-    """Daily refresh: merge arrivals posted since the cutoff, republish, record the cutoff."""
-    ctx = landed(spark, folder)
-    work = new_work_dir(spark, "refresh")
-    stored, batch_all = _store_and_batch(ctx)
-    base = build_store(stored, materialize=True)
-    cutoff = refresh_cutoff(base.filings, overlap_days)
-    cutoff_lit = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    batch = batch_all.filter(wall_clock(F.col("dt_posted")) >= cutoff_lit)
-    merged = load_batch(spark, batch, f"{work}/store", f"{work}/quarantine", current=base)
-    publish(merged, ctx.dictionary, ctx.progress, f"{work}/published")
-    state = ctx.progress.filter(F.col("key") != "last_incremental_dt_posted").unionByName(
-        spark.createDataFrame([("last_incremental_dt_posted", cutoff.strftime("%Y-%m-%dT%H:%M:%S"))], "key string, value string"))
-    write_table(state, f"{work}/ingest_progress")
-    merged_ids = batch.filter(~is_blank(F.col("filing_uuid"))).agg(F.count_distinct("filing_uuid").alias("merged_filings"))
-    store_ids = merged.filings.agg(F.count(F.lit(1)).alias("store_filings"))
-    return coverage.with_scalar_row(merged_ids, store_ids).select(
-        cutoff_lit.alias("cutoff"), "merged_filings", "store_filings")
-
-
 def _backfill_and_incremental_stores(ctx, materialize: bool = False) -> tuple[Store, Store]:
     stored, batch = _store_and_batch(ctx)
     return build_store(stored, materialize), build_store(batch, materialize)

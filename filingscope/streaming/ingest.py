@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
-from ..operators.flatten import TABLE_NAMES, Store, build_store, merge_registrant_rows
+from ..operators.flatten import TABLE_NAMES, Store, build_store, extract_registrants
 from ..operators.latest import latest_per_key
 from ..operators.topics import TopicDictionary, tag_topics
 from ..sources.store import write_store
@@ -37,7 +37,7 @@ def write_delta(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     """
     batch = batch.persist()
     try:
-        store = build_store(batch)
+        store = build_store(batch)._replace(registrants=extract_registrants(batch))
         stamp = F.lit(batch_id).cast("bigint")
         stamped = Store(*[df.withColumn("_batch", stamp) for df in store])
         tags = None if dictionary is None else tag_topics(store.activities, dictionary).withColumn("_batch", stamp)
@@ -75,9 +75,8 @@ def _resolve(spark: SparkSession, folders: list[str]) -> tuple[Store, DataFrame
     order = ("_version", -F.col("_batch"))
     filings = latest_per_key(t["filings"], ["filing_uuid"], order=order)
     winners = filings.select("filing_uuid", "_version", "_batch")
-    regs = t["registrants"]
     store = Store(
-        registrants=merge_registrant_rows(regs.drop("_batch")).withColumn("_batch", F.lit(0).cast("bigint")),
+        registrants=latest_per_key(t["registrants"], ["registrant_id"], order=order),
         clients=latest_per_key(t["clients"], ["client_id"], order=order),
         filings=filings,
         activities=_winning_children(t["lobbying_activities"], winners),

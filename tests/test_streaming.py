@@ -3,12 +3,15 @@
 import os
 import tempfile
 
+from builders import activity, arrival, frame
 from pyspark.sql import functions as F
 
-from filingscope.operators.flatten import TABLE_NAMES, build_store, public_columns
+from filingscope.operators.flatten import TABLE_NAMES, build_store, extract_registrants, public_columns
 from filingscope.operators.topics import load_dictionary, tag_topics, topic_counts
 from filingscope.sources.landed import read_arrivals, read_topic_dictionary
+from filingscope.plans import streams
 from filingscope.streaming.ingest import current_store, stream_store
+from filingscope.streaming.versioned import committed_batches
 
 
 def snapshot(store):
@@ -35,8 +38,21 @@ def test_stream_in_parts_with_restart_equals_batch(spark, small):
     land_in_parts(arrivals, source, parts[2:] + [parts[0]])
     stream_store(spark, source, root, dictionary, compact_every=2)
     streamed, tags = current_store(spark, root)
-    assert snapshot(streamed) == snapshot(build_store(arrivals))
+    assert snapshot(streamed) == snapshot(build_store(arrivals)._replace(registrants=extract_registrants(arrivals)))
     expected = {r.topic_key: r.activities for r in topic_counts(tag_topics(build_store(arrivals).activities, dictionary)).collect()}
     got = {r.topic_key: r.activities for r in topic_counts(tags).collect()}
     assert got == expected and expected
     assert os.path.isdir(os.path.join(root, "snapshots"))
+
+
+def test_a_later_call_reads_only_what_landed_since(spark, tmp_path):
+    """Made-up filings; the second call must not need the files of the first."""
+    source, root = str(tmp_path / "filing_arrivals.parquet"), str(tmp_path / "stream")
+    first = [arrival(1, 1, 0, "f-1", activities=[activity()]), arrival(1, 1, 1, "f-2", activities=[activity()])]
+    frame(spark, first).coalesce(1).write.parquet(source)
+    assert streams.stream_ingest_filings(spark, str(tmp_path), root).count() == 2
+    frame(spark, [arrival(2, 1, 0, "f-2", income="7.00", activities=[]), arrival(2, 1, 1, "f-3")]).coalesce(1).write.mode("append").parquet(source)
+    got = {r.filing_uuid: r.income for r in streams.stream_ingest_filings(spark, str(tmp_path), root).collect()}
+    assert got == {"f-1": 1000.0, "f-2": 7.0, "f-3": 1000.0}
+    assert committed_batches(spark, root) == [0, 1]
+    assert current_store(spark, root)[0].activities.count() == 1

@@ -206,13 +206,15 @@ def pairs_beside_pivots(stars: DataFrame, bags: DataFrame, similarity: float) ->
     text, each with changes of its own, give hardly any pairs.
     """
 
-    @F.pandas_udf("array<struct<known boolean, element long>>")
+    @F.pandas_udf("array<long>")
     def beside(bag: pd.Series, pivot: pd.Series) -> pd.Series:
+        """How many elements the pivot lacks, those, and the others."""
         both = (beside_pivot(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), similarity) for x, y in zip(bag, pivot))
-        return pd.Series([[(side == 1, e) for side in (0, 1) for e in sides[side].view(np.int64).tolist()] for sides in both], dtype=object)
+        return pd.Series([np.concatenate([[len(lacking)], lacking.view(np.int64), others.view(np.int64)]) for lacking, others in both], dtype=object)
 
-    held = checkpointed(with_bags(stars, bags).select("a", "b", "size", "group", F.inline(beside("bag_b", "bag_a"))).select(
-        F.xxhash64("a", "element").alias("key"), "known", "a", "b", "size", "group"))
+    found = with_bags(stars, bags).select("a", "b", "size", "group", beside("bag_b", "bag_a").alias("found"))
+    held = checkpointed(found.select("a", "b", "size", "group", F.get("found", F.lit(0)).alias("lacking"), F.posexplode("found").alias("at", "element")).where("at > 0").select(
+        F.xxhash64("a", "element").alias("key"), (F.col("at") > F.col("lacking")).alias("known"), "a", "b", "size", "group"))
     holders = held.where("not known").groupBy("key").agg(F.count("*").alias("holders"))
     order = Window.partitionBy("a", "b").orderBy("known", "holders", "key")
     ordered = held.join(holders, "key", "left").withColumn("at", F.row_number().over(order) - 1)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 from .components import components
 from .exact_copies import text_digest, without_copies
+from .releasing import releasing
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -161,7 +162,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 yield rows(held)
 
     texts = docs.select(F.col("doc_id").cast("string"), text_digest("text").alias("text_sha256"), F.coalesce("text", F.lit("")).alias("text"))
-    made = texts.mapInPandas(sketch, "doc_id string, text_sha256 string, digest string, size int, bands array<long>")
+    made = texts.mapInPandas(releasing(sketch), "doc_id string, text_sha256 string, digest string, size int, bands array<long>")
     return made.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
@@ -169,6 +170,7 @@ def bags_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bags of the ``wanted`` documents (rep, first with doc_id and text_sha256): rep, bag."""
 
     @F.pandas_udf("binary")
+    @releasing
     def bag(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordHashes()
         for batch in texts:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from . import golomb
+from .releasing import releasing
 from .source_mix import SPACE
 
 FINGERPRINT_BITS = 48
@@ -68,7 +69,7 @@ def fingerprint_blocks(digests: DataFrame, owners: int) -> DataFrame:
         if n:
             yield flush()
 
-    return digests.mapInPandas(send, BLOCK)
+    return digests.mapInPandas(releasing(send), BLOCK)
 
 
 def mark_repeated(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -111,7 +112,7 @@ def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
     marked = checkpointed(
         sent.select("block", "owner", "places", "doc_ids", "digests").join(answers, ["block", "owner"])
         .select("places", "doc_ids", "digests", "marks")
-        .mapInPandas(read_marks, "doc_id string, suspect boolean, text_sha256 string")
+        .mapInPandas(releasing(read_marks), "doc_id string, suspect boolean, text_sha256 string")
         .withColumn("doc_id", F.col("doc_id").cast(id_type)))
     suspects = marked.where("suspect").drop("suspect")
     groups = checkpointed(suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
+from .releasing import releasing
 from .running import totals_before
-from .tokenizing import text_encoder
+from .tokenizing import TextEncoder
 
 PIECES_AT_ONCE = 1000  # at most 4 KB each
 PLAN = "length int, first_rank long, n long, first_sequence long, offset long"
@@ -43,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     end, columns = end_id.to_bytes(4, "little"), ["doc_id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.pop("doc_id"), batch.pop("text")):
@@ -57,10 +58,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
                         yield pd.DataFrame(rows, columns=columns)
                         rows = []
             yield pd.DataFrame(rows, columns=columns)
-        encoder.clear()
 
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    pieces = texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids binary")
+    pieces = texts.mapInPandas(releasing(cut), "doc_id string, piece int, start long, length long, ids binary")
     return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from ..session import checkpointed
 from .labelled import id_remainder, labelled_sample
+from .releasing import releasing
 
 TRAINING_DOCUMENTS = 10_000
 TREES, DEPTH = 12, 4
@@ -108,6 +109,7 @@ def quality_score(trees: Trees | None, text: str) -> F.Column:
     """The probability that a text is of good quality. A null text is scored as an empty one; without trees all get 0.5."""
 
     @F.pandas_udf("double")
+    @releasing
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             rows = np.array([statistics(t or "") for t in texts]).reshape(len(texts), -1)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import tiktoken
 
@@ -53,9 +52,3 @@ class TextEncoder(dict):
             return self.whole(text)
         first, *words = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder for each Python worker, since making one takes much memory; tasks clear its words when they end."""
-    return TextEncoder(tokenizer_file)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import string
+from html import unescape
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -37,19 +38,32 @@ def absolute_link(target: str, base: str, url: str) -> str | None:
         return None
 
 
+def attribute(tag: F.Column, name: str) -> F.Column:
+    """The value of a tag's attribute, in either kind of quotes or in none; empty if it is missing."""
+    value = F.regexp_extract(tag, rf"""(?i)[\s"'/]{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    return F.regexp_replace(value, r"""^["']|["']$""", "")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Canonical links and refresh redirects in the pages' own HTML, as (url, target); relative targets are made absolute."""
+    """Canonical links and refresh redirects in the pages' own HTML, as (url, target).
+
+    Relative targets are made absolute and character references are decoded. What
+    stands in comments is no link.
+    """
 
     @F.pandas_udf("string")
     def absolute(target: pd.Series, base: pd.Series, url: pd.Series) -> pd.Series:
-        return pd.Series(list(map(absolute_link, target, base, url)), dtype=object)
-
-    canonical = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
-    refresh = F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>", 0)
-    base = F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
-    targets = F.array(F.regexp_extract(canonical, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1), F.regexp_extract(refresh, r"(?i)\burl=[\"']?([^\"'\s>]+)", 1))
-    found = pages.where(F.col("url").isNotNull()).select("url", "html", F.explode(targets).alias("target")).where("target != ''")
-    return found.select("url", absolute("target", base, "url").alias("target")).where(F.col("target").rlike(ABSOLUTE.pattern))
+        return pd.Series([absolute_link(unescape(t).strip(), unescape(b).strip(), u) for t, b, u in zip(target, base, url)], dtype=object)
+
+    html = F.regexp_replace("html", r"(?s)<!--.*?(?:-->|\z)", "")
+    tags = pages.where(F.col("url").isNotNull()).select(
+        "url", F.regexp_extract(html, r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0).alias("canonical"),
+        F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0).alias("refresh"),
+        F.regexp_extract(html, r"(?i)<base\b[^>]*>", 0).alias("base"))
+    redirect = F.regexp_extract(attribute(F.col("refresh"), "content"), r"""(?is)\burl\s*=\s*('[^']*|"[^"]*|[^"'].*)""", 1)
+    targets = F.array(attribute(F.col("canonical"), "href"), F.regexp_replace(redirect, r"""^["']""", ""))
+    found = tags.select("url", attribute(F.col("base"), "href").alias("base"), F.explode(targets).alias("target")).where("target != ''")
+    return found.select("url", absolute("target", "base", "url").alias("target")).where(F.col("target").rlike(ABSOLUTE.pattern))
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

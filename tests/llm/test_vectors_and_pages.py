@@ -61,6 +61,18 @@ def test_relative_links_in_pages(spark):
         ("http://x.org/a/d", "http://x.org/base/e")}
 
 
+def test_links_as_pages_write_them(spark):
+    # Made-up pages: character references, apostrophes in addresses, and links in comments.
+    pages = [("http://x.org/1", '<link rel="canonical" href="/p?a=1&amp;b=2">'), ("http://x.org/2", """<link rel=canonical href="/o'neil">"""),
+             ("http://x.org/3", '<!-- <link rel="canonical" href="/old"> --><link data-href="/no" href = \'/new\' rel = "canonical">'),
+             ("http://x.org/4", """<meta http-equiv="refresh" content="0; URL='/it&#39;s'">"""), ("http://x.org/5", '<!-- <link rel="canonical" href="/never">'),
+             ("http://x.org/6", """<meta http-equiv="refresh" content="5;url=/o'neil?q=a">"""), ("http://x.org/7", '<meta http-equiv="refresh" content="30">')]
+    links = url_verdicts.page_links(spark.createDataFrame(pages, "url string, html string"))
+    assert {tuple(r) for r in links.collect()} == {
+        ("http://x.org/1", "http://x.org/p?a=1&b=2"), ("http://x.org/2", "http://x.org/o'neil"), ("http://x.org/3", "http://x.org/new"),
+        ("http://x.org/4", "http://x.org/it's"), ("http://x.org/6", "http://x.org/o'neil?q=a")}
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     at = lambda h, m=0: dt.datetime(2024, 5, 1, h, m)
     full, none = "response", "revisit"

@@ -191,8 +191,10 @@ def verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """Those ``pairs`` (a, b) whose bags overlap enough."""
 
     @F.pandas_udf("double")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([overlap(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b)], dtype=float)
+    @releasing
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for a, b in batches:
+            yield pd.Series([overlap(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b)], dtype=float)
 
     return with_bags(pairs, bags).where(similar("bag_a", "bag_b") >= similarity).select("a", "b")
 
@@ -209,10 +211,12 @@ def pairs_beside_pivots(stars: DataFrame, bags: DataFrame, similarity: float) ->
     """
 
     @F.pandas_udf("array<long>")
-    def beside(bag: pd.Series, pivot: pd.Series) -> pd.Series:
+    @releasing
+    def beside(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         """How many elements the pivot lacks, those, and the others."""
-        both = (beside_pivot(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), similarity) for x, y in zip(bag, pivot))
-        return pd.Series([np.concatenate([[len(lacking)], lacking.view(np.int64), others.view(np.int64)]) for lacking, others in both], dtype=object)
+        for bags, pivots in batches:
+            both = (beside_pivot(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), similarity) for x, y in zip(bags, pivots))
+            yield pd.Series([np.concatenate([[len(lacking)], lacking.view(np.int64), others.view(np.int64)]) for lacking, others in both], dtype=object)
 
     found = with_bags(stars, bags).select("a", "b", "size", "group", beside("bag_b", "bag_a").alias("found"))
     held = checkpointed(found.select("a", "b", "size", "group", F.get("found", F.lit(0)).alias("lacking"), F.posexplode("found").alias("at", "element")).where("at > 0").select(

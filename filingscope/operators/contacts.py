@@ -1,4 +1,4 @@
-"""Who lobbies whom and for what: former officials, cited bills, and relationships that fall silent."""
+"""Who lobbies whom and for what: former officials, cited bills, clients that follow a lobbyist, and relationships that fall silent."""
 
 from __future__ import annotations
 
@@ -74,3 +74,24 @@ def reporting_gaps(filings: DataFrame, coverage: DataFrame) -> DataFrame:
         (F.col("last") - F.col("first") + 1).cast("long").alias("missing"))
     loaded = F.forall(F.sequence("from_year", "to_year"), lambda year: F.array_contains("years_covered", year))
     return with_scalar_row(named, coverage.select("years_covered")).withColumn("covered", loaded).drop("years_covered")
+
+
+def clients_following_lobbyists(activities_slice: DataFrame, activity_lobbyists: DataFrame) -> DataFrame:
+    """Organizations that hired a filing firm together with a lobbyist who had served them at another one.
+
+    One row per lobbyist, organization and newly hired firm, with the firm where the
+    lobbyist served the organization last before, and the last year that one served it.
+    """
+    served = activities_slice.select("activity_id", name_key(F.col("client_name")).alias("name_key"), "registrant_id", "filing_year").where(
+        "name_key != '' AND registrant_id IS NOT NULL AND filing_year IS NOT NULL")
+    firms = served.groupBy("name_key", "registrant_id").agg(F.min("filing_year").alias("hired_year"), F.max("filing_year").alias("last_year"))
+    people = served.join(activity_lobbyists.where("lobbyist_id IS NOT NULL").select("activity_id", "lobbyist_id"), "activity_id").select(
+        "lobbyist_id", "name_key", "registrant_id", "filing_year").distinct()
+    # Nobody served the organization for a firm before it was hired, so whatever a lobbyist did in earlier years was for others.
+    earlier = Window.partitionBy("lobbyist_id", "name_key").orderBy("filing_year").rangeBetween(Window.unboundedPreceding, -1)
+    last_before = F.max(F.struct("filing_year", (-F.col("registrant_id")).alias("smallest_first"))).over(earlier)
+    moved = people.withColumn("previous_registrant_id", -last_before["smallest_first"]).where("previous_registrant_id IS NOT NULL")
+    hired = firms.select("name_key", "registrant_id", F.col("hired_year").alias("filing_year"))
+    left = firms.select("name_key", F.col("registrant_id").alias("previous_registrant_id"), F.col("last_year").alias("previous_last_year"))
+    return moved.join(hired, ["name_key", "registrant_id", "filing_year"]).join(left, ["name_key", "previous_registrant_id"]).select(
+        "lobbyist_id", "name_key", "registrant_id", F.col("filing_year").alias("hired_year"), "previous_registrant_id", "previous_last_year")

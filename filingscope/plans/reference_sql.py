@@ -601,6 +601,40 @@ agg AS (SELECT m.topic_key, m.keyword, count(*) FILTER (WHERE m.hit) AS hits,
 SELECT kw.topic_key, kw.keyword, coalesce(agg.hits, 0) AS hits, coalesce(agg.sole_hits, 0) AS sole_hits
 FROM kw LEFT JOIN agg USING (topic_key, keyword)"""
 
+CLIENTS_FOLLOWING_LOBBYISTS_SQL = f"""WITH {_SLICES},
+served AS (SELECT activity_id, {_key('client_name')} AS name_key, registrant_id, filing_year FROM aslice
+           WHERE registrant_id IS NOT NULL AND filing_year IS NOT NULL AND client_name IS NOT NULL AND {_key('client_name')} <> ''),
+firms AS (SELECT name_key, registrant_id, min(filing_year) AS hired_year, max(filing_year) AS last_year FROM served GROUP BY 1, 2),
+people AS (SELECT DISTINCT b.l.lobbyist.id AS lobbyist_id, s.name_key, s.registrant_id, s.filing_year
+           FROM served s JOIN (SELECT activity_id, unnest(lobbyists) AS l FROM acts) b USING (activity_id) WHERE b.l.lobbyist.id IS NOT NULL),
+moves AS (SELECT p.lobbyist_id, p.name_key, p.registrant_id, f.hired_year, o.registrant_id AS other, o.filing_year AS other_year
+          FROM people p JOIN firms f ON f.name_key = p.name_key AND f.registrant_id = p.registrant_id AND f.hired_year = p.filing_year
+          JOIN people o ON o.lobbyist_id = p.lobbyist_id AND o.name_key = p.name_key AND o.registrant_id <> p.registrant_id
+                       AND o.filing_year < f.hired_year),
+nearest AS (SELECT * FROM moves QUALIFY row_number() OVER (PARTITION BY lobbyist_id, name_key, registrant_id ORDER BY other_year DESC, other) = 1)
+SELECT m.lobbyist_id, m.name_key, m.registrant_id, m.hired_year, m.other AS previous_registrant_id, f.last_year AS previous_last_year
+FROM nearest m JOIN firms f ON f.name_key = m.name_key AND f.registrant_id = m.other"""
+
+EMERGING_TERMS_SQL = f"""WITH {_SLICES},
+texts AS (SELECT filing_year, {_key('client_name')} AS name_key,
+                 list_filter(regexp_extract_all(lower(description), '\\p{{L}}+'), lambda w: length(w) > 1) AS words
+          FROM aslice WHERE filing_year IS NOT NULL AND description IS NOT NULL AND client_name IS NOT NULL AND {_key('client_name')} <> ''),
+used AS (SELECT filing_year, name_key, unnest(words) AS term FROM texts UNION
+         SELECT filing_year, name_key, unnest(list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) FROM texts),
+orgs AS (SELECT filing_year, count(DISTINCT name_key) AS n FROM texts GROUP BY 1),
+counts AS (SELECT filing_year, term, count(*) AS n FROM used GROUP BY 1, 2),
+covered AS (SELECT unnest(years_covered) AS year FROM ({YEAR_COVERAGE_SQL})),
+sums AS (SELECT c.filing_year, c.term, c.n AS a, coalesce(b.n, 0) AS c, o.n AS n, p.n AS m
+         FROM counts c JOIN covered ON covered.year = c.filing_year JOIN orgs o ON o.filing_year = c.filing_year
+         JOIN orgs p ON p.filing_year = c.filing_year - 1 LEFT JOIN counts b ON b.filing_year = c.filing_year - 1 AND b.term = c.term),
+scores AS (SELECT *, round((a / n - c / m) / sqrt((a + c) / (n + m) * (1 - (a + c) / (n + m)) * (1 / n + 1 / m)), 6) AS score
+           FROM sums WHERE a * m > c * n),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY filing_year ORDER BY score DESC, term) AS INTEGER) AS rank FROM scores WHERE score > 0)
+SELECT filing_year, rank, term, a AS organizations, c AS previous, score,
+       coalesce((SELECT list_sort(list(DISTINCT topic_key)) FROM (SELECT topic_key, unnest(keywords) AS k FROM topic_dictionary)
+                 WHERE lower(trim(k)) = term), []) AS topics
+FROM ranked WHERE rank <= 50"""
+
 REFERENCE_SQL = {
     "extract_filings": EXTRACT_FILINGS_SQL,
     "extract_activities": EXTRACT_ACTIVITIES_SQL,
@@ -659,4 +693,6 @@ REFERENCE_SQL = {
     "topic_drilldown": TOPIC_DRILLDOWN_SQL,
     "retag_after_dictionary_change": RETAG_AFTER_DICTIONARY_CHANGE_SQL,
     "topic_keyword_hits": TOPIC_KEYWORD_HITS_SQL,
+    "clients_following_lobbyists": CLIENTS_FOLLOWING_LOBBYISTS_SQL,
+    "emerging_terms": EMERGING_TERMS_SQL,
 }

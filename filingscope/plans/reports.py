@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import contacts, reports
+from ..operators import contacts, reports, terms
 from ..operators.coverage import year_coverage as _year_coverage
 from .context import landed, opened
 from .topics import steel_or_forest_query
@@ -125,3 +125,15 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Quarters without a report between two reports of the same filer and client."""
     ctx = landed(spark, folder)
     return contacts.reporting_gaps(ctx.store.filings, _year_coverage(ctx.progress))
+
+
+def emerging_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and word pairs that organizations take up most from one year to the next."""
+    ctx = opened(spark, folder)
+    return terms.emerging_terms(ctx.activities_slice, ctx.progress, ctx.dictionary_table)
+
+
+def clients_following_lobbyists(spark: SparkSession, folder: str) -> DataFrame:
+    """Organizations that follow a lobbyist to another filing firm."""
+    ctx = landed(spark, folder)
+    return contacts.clients_following_lobbyists(ctx.activities_slice, ctx.store.activity_lobbyists)

@@ -6,7 +6,7 @@ import pytest
 from builders import activity, arrival
 
 from filingscope import schemas
-from filingscope.operators import contacts, reports
+from filingscope.operators import contacts, reports, terms
 from filingscope.operators.flatten import build_store
 from filingscope.operators.topics import load_dictionary
 from filingscope.plans import publish
@@ -101,3 +101,29 @@ def test_reports_of_a_published_folder_read_nothing_else(spark, tmp_path):
     assert jobs.topic_drilldown(spark, out).count() == 3 and jobs.topic_trend_yearly(spark, out).where("filings = 3").count() == 4
     assert publish.topic_overview(spark, out).first().top_name_key == "org 0"
     assert all(r.matches for r in publish.check_published(spark, out).collect())
+
+
+def test_clients_that_follow_a_lobbyist(spark):
+    rows = [
+        (1, "Acme Inc.", 10, 2019), (2, "ACME", 10, 2021), (3, "Acme", 11, 2020), (4, "Acme", 12, 2020),  # lobbyist 7 is at 10 and 12, then at 11
+        (5, "Acme", 13, 2021), (6, "Acme", 13, 2022),  # 7 comes to firm 13 a year after it was hired
+        (7, "Beta", 11, 2019), (8, "Beta", 11, None), (9, None, 14, 2022), (10, "Acme", None, 2022), (11, "Acme", 14, 2022),
+    ]
+    slice_rows = spark.createDataFrame(rows, "activity_id long, client_name string, registrant_id long, filing_year int")
+    people = [(1, 7), (1, 7), (3, 7), (4, 7), (5, 8), (6, 7), (7, 7), (9, 7), (10, 7), (11, 7), (11, None)]
+    got = contacts.clients_following_lobbyists(slice_rows, spark.createDataFrame(people, "activity_id long, lobbyist_id long"))
+    # lobbyist, organization, hired firm and year, the firm before and its last year
+    assert {tuple(r) for r in got.collect()} == {(7, "acme", 11, 2020, 10, 2021), (7, "acme", 12, 2020, 10, 2021), (7, "acme", 14, 2022, 11, 2020)}
+
+
+def test_emerging_terms(spark):
+    rows = [
+        (2020, "Acme", "Tax"), (2020, "Beta", "tax"), (2021, "Acme Inc.", "TAX a chip"), (2021, "ACME", "chip, chip"), (2021, "Beta", "tax"),
+        (2021, None, "lost"), (2021, "Beta", None), (None, "Beta", "lost"), (2023, "Beta", "new"),
+    ]
+    slice_rows = spark.createDataFrame(rows, "filing_year int, client_name string, description string")
+    words = spark.createDataFrame([("chips", "", [" Chip", "chip"], None, None), ("all", "", ["chip", None], None, None)], schemas.TOPIC_DICTIONARY)
+    got = [tuple(r) for r in terms.emerging_terms(slice_rows, progress(spark, 2021, 2022, 2023), words).orderBy("filing_year", "rank").collect()]
+    # One of two organizations against none of two: 0.5 / sqrt(0.25 * 0.75 * 1). Everyone used "tax" in both years.
+    assert got == [(2021, i + 1, term, 1, 0, 1.154701, topics) for i, (term, topics) in enumerate(
+        [("chip", ["all", "chips"]), ("chip chip", []), ("tax chip", [])])]

@@ -69,6 +69,8 @@ JOBS = {
     "topic_drilldown": reports.topic_drilldown,
     "retag_after_dictionary_change": topics.retag_after_dictionary_change,
     "topic_keyword_hits": topics.topic_keyword_hits,
+    "clients_following_lobbyists": reports.clients_following_lobbyists,
+    "emerging_terms": reports.emerging_terms,
 }
 TABLES = ("filing_arrivals", "page_log", "ingest_progress", "topic_dictionary")
 

@@ -13,6 +13,7 @@ from ..operators.topics import topic_counts
 from ..schemas import FILINGS_COLUMNS
 from ..session import new_work_dir
 from ..sources.landed import stream_path, table_path
+from ..streaming.alerts import stream_alerts
 from ..streaming.ingest import current_store, stream_store
 from ..streaming.pages import current_pages, run_report, stream_page_counts
 from .context import contract, landed
@@ -47,3 +48,9 @@ def stream_page_monitor(spark: SparkSession, folder: str, root: str | None = Non
     stream_page_counts(spark, stream_path(table_path(folder, "page_log")), root)
     per_page = current_pages(spark, root)
     return run_report(per_page, landed(spark, folder).arrivals)
+
+
+def stream_topic_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One alert for each organization that first lobbies on a topic while filings land."""
+    alerts = stream_alerts(spark, folder, root or new_work_dir(spark, "stream-alerts"), landed(spark, folder).dictionary)
+    return alerts.select("topic_key", "name_key", "run_no", "page_no", "position", "filing_uuid")

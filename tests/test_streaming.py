@@ -1,15 +1,18 @@
 """Streaming ingest equals a batch load, whatever the split into files and across restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
 from builders import activity, arrival, frame
 from pyspark.sql import functions as F
 
+from filingscope import schemas
 from filingscope.operators.flatten import TABLE_NAMES, build_store, extract_registrants, public_columns
 from filingscope.operators.topics import load_dictionary, tag_topics, topic_counts
 from filingscope.sources.landed import read_arrivals, read_topic_dictionary
 from filingscope.plans import streams
+from filingscope.streaming.alerts import known_pairs, raise_alerts, stream_alerts
 from filingscope.streaming.ingest import current_store, stream_store
 from filingscope.streaming.versioned import committed_batches
 
@@ -56,3 +59,30 @@ def test_a_later_call_reads_only_what_landed_since(spark, tmp_path):
     assert got == {"f-1": 1000.0, "f-2": 7.0, "f-3": 1000.0}
     assert committed_batches(spark, root) == [0, 1]
     assert current_store(spark, root)[0].activities.count() == 1
+
+
+def test_alerts_are_raised_once(spark, tmp_path):
+    """Made-up filings: run 1 is history, the others land day by day."""
+    lumber, visas = [activity(text="lumber")], [activity(text="visas"), activity(text="Visas and lumber")]
+    firm = lambda name: (None, name, None)
+    days = [
+        [arrival(1, 1, 0, "f-1", client=firm("Acme Inc."), activities=lumber)],
+        [arrival(2, 1, 0, "f-2", client=firm("ACME"), activities=visas), arrival(2, 1, 1, "f-3", client=firm("Beta"), activities=None),
+         arrival(2, 1, 1, " ", client=firm("Lost"), activities=lumber), arrival(2, 2, 0, "f-5", client=firm("Beta"), activities=lumber),
+         arrival(2, 2, 0, "f-4", client=firm("Beta"), activities=lumber), arrival(2, 2, 1, "f-6", client=None, activities=lumber)],
+        [arrival(3, 1, 0, "f-2", client=firm("Acme"), activities=[]), arrival(3, 1, 1, "f-7", client=firm("Beta"), activities=visas)],
+    ]
+    log = [(1, 1, "backfill", 2023, None, 1, None, 1, dt.datetime(2024, 1, 1)), (2, 1, "incremental", None, None, 1, None, 1, dt.datetime(2024, 1, 2))]
+    spark.createDataFrame(log, schemas.PAGE_LOG).write.parquet(str(tmp_path / "page_log.parquet"))
+    words = [("lumber", "", ["lumber"], None, None), ("visas", "", ["visas"], None, None)]
+    dictionary = load_dictionary(spark.createDataFrame(words, schemas.TOPIC_DICTIONARY))
+    expected = [("visas", "acme", 2, 1, 0, "f-2"), ("lumber", "beta", 2, 2, 0, "f-4"), ("visas", "beta", 3, 1, 1, "f-7")]
+    folder, root = str(tmp_path), str(tmp_path / "alerts")
+    for day, so_far in zip(days, (0, 2, 3)):
+        frame(spark, day).coalesce(1).write.mode("append").parquet(f"{folder}/filing_arrivals.parquet")
+        got = stream_alerts(spark, folder, root, dictionary, compact_every=2)
+        assert {tuple(r[c] for c in ("topic_key", "name_key", "run_no", "page_no", "position", "filing_uuid")) for r in got.collect()} == set(expected[:so_far])
+        assert got.count() == so_far
+    for batch_id in (1, 2):  # replayed after a stop, the first of them when its snapshot was written already
+        raise_alerts(frame(spark, days[batch_id]), batch_id, folder, root, dictionary, 2)
+        assert known_pairs(spark, root).count() == 4

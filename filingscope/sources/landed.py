@@ -29,6 +29,16 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+# Bytes of landed files in one micro-batch. Each batch costs some fixed work, so their number must follow the size of what landed, not its number of files.
+BATCH_BYTES = 1 << 30
+
+
+def stream_files(spark: SparkSession, schema: T.StructType, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landed files of ``path`` as a stream in batches of about ``BATCH_BYTES``, or of a number of files if one is given."""
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*size).parquet(path)
+
+
 # Page envelope of the filings service: total count, next link and the filings of the page.
 def _page_schema() -> T.StructType:
     filing = T.StructType([f for f in schemas.ARRIVAL.fields if f.name not in schemas.ARRIVAL_ORDER])

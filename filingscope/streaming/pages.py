@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.latest import latest_per_key
+from ..sources.landed import stream_files
 from .versioned import commit, committed_batches, delta_path
 
 
@@ -23,10 +24,9 @@ def _write_pages(spark: SparkSession, root: str, updates: DataFrame, batch_id: i
     commit(spark, root, batch_id)
 
 
-def stream_page_counts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> str:
+def stream_page_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> str:
     """Run the page-log stream over ``source``; returns ``root`` (read it with ``current_pages``)."""
-    stream = spark.readStream.schema(schemas.PAGE_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    per_page = stream.groupBy("run_no", "page_no").agg(
+    per_page = stream_files(spark, schemas.PAGE_LOG, source, files_per_batch).groupBy("run_no", "page_no").agg(
         F.count(F.lit(1)).alias("log_rows"), F.max("n_results").alias("max_n"))
     query = (per_page.writeStream.outputMode("update")
              .foreachBatch(lambda df, bid: _write_pages(spark, root, df, bid))

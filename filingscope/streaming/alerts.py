@@ -15,7 +15,7 @@ from .. import schemas
 from ..functions.keys import name_key
 from ..functions.parse import is_blank
 from ..operators.topics import TopicDictionary, topics_column
-from ..sources.landed import read_page_log, stream_path, table_path
+from ..sources.landed import read_page_log, stream_files, stream_path, table_path
 from ..sources.store import write_table
 from .versioned import commit, committed_batches, delta_path, latest_snapshot, record_snapshot, snapshot_path
 
@@ -54,10 +54,9 @@ def raise_alerts(batch: DataFrame, batch_id: int, folder: str, root: str, dictio
         record_snapshot(spark, root, batch_id)
 
 
-def stream_alerts(spark: SparkSession, folder: str, root: str, dictionary: TopicDictionary, files_per_batch: int = 1, compact_every: int = 20) -> DataFrame:
+def stream_alerts(spark: SparkSession, folder: str, root: str, dictionary: TopicDictionary, files_per_batch: int | None = None, compact_every: int = 20) -> DataFrame:
     """Run the stream over what landed in ``folder`` since the last call with this ``root``; returns all alerts so far."""
-    arrivals = spark.readStream.schema(schemas.ARRIVAL).option("maxFilesPerTrigger", files_per_batch).parquet(
-        stream_path(table_path(folder, "filing_arrivals")))
+    arrivals = stream_files(spark, schemas.ARRIVAL, stream_path(table_path(folder, "filing_arrivals")), files_per_batch)
     query = (arrivals.writeStream
              .foreachBatch(lambda batch, batch_id: raise_alerts(batch, batch_id, folder, root, dictionary, compact_every))
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())

@@ -24,6 +24,7 @@ from .. import schemas
 from ..operators.flatten import TABLE_NAMES, Store, build_store, extract_registrants
 from ..operators.latest import latest_per_key
 from ..operators.topics import TopicDictionary, tag_topics
+from ..sources.landed import stream_files
 from ..sources.store import write_store
 from .versioned import (commit, committed_batches, delta_path, latest_snapshot, record_snapshot,
                         snapshot_path)
@@ -112,16 +113,14 @@ def current_store(spark: SparkSession, root: str) -> tuple[Store, DataFrame | No
 
 
 def stream_store(spark: SparkSession, source: str, root: str, dictionary: TopicDictionary | None = None,
-                 files_per_batch: int = 1, compact_every: int = 20) -> str:
+                 files_per_batch: int | None = None, compact_every: int = 20) -> str:
     """Run the ingest stream over everything landed in ``source``; returns ``root``.
 
     ``root`` holds the checkpoint and the deltas; calling again with the same
     root resumes where the previous run stopped. Read the result with
     ``current_store(spark, root)``.
     """
-    stream = (spark.readStream.schema(schemas.ARRIVAL).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
-    query = (stream.writeStream
+    query = (stream_files(spark, schemas.ARRIVAL, source, files_per_batch).writeStream
              .foreachBatch(lambda df, bid: write_delta(spark, root, df, bid, dictionary, compact_every))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)

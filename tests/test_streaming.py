@@ -86,3 +86,17 @@ def test_alerts_are_raised_once(spark, tmp_path):
     for batch_id in (1, 2):  # replayed after a stop, the first of them when its snapshot was written already
         raise_alerts(frame(spark, days[batch_id]), batch_id, folder, root, dictionary, 2)
         assert known_pairs(spark, root).count() == 4
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    """The work of a stream follows what landed, not the number of files it landed in. Made-up filings."""
+    rows = [arrival(1, 1, i, f"f-{i}", activities=[activity(text="lumber")]) for i in range(6)]
+    frame(spark, rows).repartition(6).write.parquet(str(tmp_path / "filing_arrivals.parquet"))
+    log = [(1, p, "backfill", 2023, None, 1, None, 1, dt.datetime(2024, 1, 1)) for p in range(6)]
+    spark.createDataFrame(log, schemas.PAGE_LOG).repartition(6).write.parquet(str(tmp_path / "page_log.parquet"))
+    words = [("lumber", "", ["lumber"], None, None)]
+    spark.createDataFrame(words, schemas.TOPIC_DICTIONARY).write.parquet(str(tmp_path / "topic_dictionary.parquet"))
+    for job in (streams.stream_topic_counts, streams.stream_page_monitor, streams.stream_topic_alerts):
+        root = str(tmp_path / job.__name__)
+        job(spark, str(tmp_path), root).collect()
+        assert committed_batches(spark, root)[:1] == [0] and len(committed_batches(spark, root)) <= 2

@@ -13,9 +13,7 @@ checkpoint folder, so a lost executor recomputes one step, not the chain.
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -52,19 +50,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
     return labels.join(sizes, "label").select(F.col("node").alias(node), F.col("label").alias("component"), "size")
 
 
-def weighted_pagerank_bipartite(memberships: DataFrame, nodes: DataFrame, damping: float = 0.85,
-                                tol: float = 1e-10, check_every: int = 10) -> DataFrame:
+def weighted_pagerank_bipartite(memberships: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over the graph in which two nodes are linked once per group they share.
 
     ``memberships`` holds distinct (group, node) rows. The weight of (u, v)
     is the number of shared groups, so u's out-weight w(u) is the sum over
-    its groups of (group size - 1). With s(u) = rank(u) / w(u) and gs(g) the
-    sum of s over a group, v receives sum over its groups of gs(g) - m(v) s(v),
-    m(v) being its number of groups: one shuffle by group, one by node.
+    its groups of (group size - 1). With s(u) = rank(u) / w(u), v receives the
+    sum of s over the other members of each of its groups.
 
     Nodes in no group of two or more are dangling; they receive nothing, so
-    they all hold the same rank and their total follows a scalar recurrence
-    kept on the driver.
+    they all hold the same rank, which follows from the totals alone.
+
+    Weights are the same in both directions, so the ranks solve a symmetric system,
+    w s - damping * W s = base. Conjugate gradients need a fraction of the passes over
+    the memberships that repeated spreading takes. What is left of the system is
+    how much one more spreading would change each rank: that has to fall below ``tol``.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -72,34 +72,29 @@ def weighted_pagerank_bipartite(memberships: DataFrame, nodes: DataFrame, dampin
     n = all_nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node long, score double")
-    sizes = memberships.groupBy("group").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
-    member = memberships.join(sizes, "group").select("group", "node", "k").checkpoint()
-    per_node = member.groupBy("node").agg(F.sum(F.col("k") - 1).cast("double").alias("w"),
-                                          F.count(F.lit(1)).cast("double").alias("m"))
-    linked = per_node.checkpoint()
-    n_linked = linked.count()
-    n_dangling = n - n_linked
-    ranks = linked.select("node", "w", "m", F.lit(1.0 / n).alias("pr"))
-    dangling_total = n_dangling / n
-    teleport = (1.0 - damping) / n
-    for i in count(1):
-        s_col = (F.col("pr") / F.col("w")).alias("s")
-        shares = ranks.select("node", "m", s_col, F.col("pr").alias("old"), "w")
-        group_sum = member.join(shares.select("node", "s"), "node").groupBy("group").agg(F.sum("s").alias("gs"))
-        gathered = member.join(group_sum, "group").groupBy("node").agg(F.sum("gs").alias("gsum"))
-        spread = damping * dangling_total / n
-        new = shares.join(gathered, "node", "left").select(
-            "node", "w", "m", "old",
-            (F.lit(teleport + spread) + damping * (F.coalesce("gsum", F.lit(0.0)) - F.col("m") * F.col("s"))).alias("pr"))
-        dangling_total = n_dangling * (teleport + spread)
-        # Each step reads the previous one twice, so every step is materialized.
-        new = new.checkpoint()
-        ranks = new.select("node", "w", "m", "pr")
-        if i % check_every == 0:
-            delta = new.agg(F.max(F.abs(F.col("pr") - F.col("old")))).collect()[0][0]
-            if delta is None or delta < tol:
-                break
-    dangling_rank = dangling_total / n_dangling if n_dangling else 0.0
-    linked_scores = ranks.select("node", F.col("pr").alias("score"))
-    others = all_nodes.join(linked.select("node"), "node", "left_anti").select("node", F.lit(dangling_rank).alias("score"))
-    return linked_scores.unionByName(others)
+    # Groups are numbered anew: small numbers take less room in every shuffle.
+    sizes = memberships.groupBy("group").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2).withColumn(
+        "g", F.monotonically_increasing_id()).checkpoint()
+    member = memberships.join(sizes, "group").select("g", "node", "k").checkpoint()
+    linked = member.groupBy("node").agg(F.sum(F.col("k") - 1).cast("double").alias("w")).checkpoint()
+    n_linked, total_weight = linked.agg(F.count(F.lit(1)), F.sum("w")).collect()[0]
+    base = (1.0 - damping) / n / (1.0 - damping * (n - n_linked) / n)
+
+    # Ranks in proportion to the weights are a near first guess, and their rest is known without a pass.
+    guess = base * n_linked / ((1.0 - damping) * total_weight) if n_linked else 0.0
+    state = linked.select("node", "w", F.lit(guess).alias("s"), (F.lit(base) - (1.0 - damping) * guess * F.col("w")).alias("rest"))
+    state = state.withColumn("step", F.col("rest") / F.col("w"))
+    measures = F.sum(F.col("rest") * F.col("rest") / F.col("w")), F.max(F.abs("rest"))
+    square, change = state.agg(*measures).collect()[0]
+    while n_linked and change >= tol:
+        others = F.sum("step").over(Window.partitionBy("g")) - F.col("step")
+        received = member.select("g", "node").join(state.select("node", "step"), "node").select("node", others.alias("x")).groupBy("node").agg(F.sum("x").alias("x"))
+        # Read by both aggregates and by the next pass.
+        spread = state.join(received, "node").withColumn("spread", F.col("w") * F.col("step") - damping * F.col("x")).drop("x").checkpoint()
+        length = square / spread.agg(F.sum(F.col("step") * F.col("spread"))).collect()[0][0]
+        moved = spread.select("node", "w", (F.col("s") + length * F.col("step")).alias("s"), (F.col("rest") - length * F.col("spread")).alias("rest"), "step")
+        before = square
+        square, change = moved.agg(*measures).collect()[0]
+        state = moved.withColumn("step", F.col("rest") / F.col("w") + square / before * F.col("step"))
+    scores = state.select("node", (F.col("w") * F.col("s")).alias("score"))
+    return scores.unionByName(all_nodes.join(linked, "node", "left_anti").select("node", F.lit(base).alias("score")))

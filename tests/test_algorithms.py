@@ -4,10 +4,11 @@ import random
 import statistics
 
 import numpy as np
+from pyspark.sql.classic.dataframe import DataFrame
 
 from filingscope.operators.graph import connected_components, star_edges, weighted_pagerank_bipartite
 from filingscope.operators.similarity import near_duplicate_descriptions
-from filingscope.operators.stats import grouped_median, median_and_mad
+from filingscope.operators.stats import filing_amount_anomalies, grouped_median, median_and_mad
 
 
 def test_connected_components_match_union_find(spark):
@@ -120,3 +121,13 @@ def test_near_duplicates_against_brute_force(spark):
     assert len(got) >= 0.9 * len(expected)
     for k, v in got.items():
         assert abs(v - expected[k]) < 1e-12
+
+
+def test_pagerank_of_a_long_chain_takes_few_passes(spark, monkeypatch):
+    """Spreading again and again takes about a hundred passes here; each writes the ranks once."""
+    written, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args, **more: written.append(1) or checkpoint(df, *args, **more))
+    pairs = [(i, i + j) for i in range(39) for j in range(2)] + [(100 + i, i) for i in range(0, 39, 3)]
+    scores = weighted_pagerank_bipartite(spark.createDataFrame(pairs, "group long, node long"), spark.range(40).withColumnRenamed("id", "node"))
+    assert abs(sum(r.score for r in scores.collect()) - 1) < 1e-7
+    assert len(written) < 50

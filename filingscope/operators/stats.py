@@ -31,13 +31,15 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "m
     stats = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [lo_q, hi_q], SKETCH_ACCURACY).alias("b"))
-    stats = stats.select(*keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"),
-                         F.floor((F.col("n") - 1) / 2).alias("k1"), F.floor(F.col("n") / 2).alias("k2"))
+    # One row per group, written before it is used again: otherwise all steps up to the
+    # result meet in the same tasks, each with buffers of its own.
+    stats = checkpointed(stats.select(*keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"),
+                         F.floor((F.col("n") - 1) / 2).alias("k1"), F.floor(F.col("n") / 2).alias("k2")))
     tagged = rows.join(stats, keys)
     below = tagged.groupBy(*keys).agg(F.sum((F.col("v") < F.col("lo")).cast("long")).alias("below"),
                                       F.sum(((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).cast("long")).alias("inside"))
-    checked = stats.join(below, keys).withColumn(
-        "ok", (F.col("below") <= F.col("k1")) & (F.col("below") + F.col("inside") > F.col("k2")))
+    checked = checkpointed(stats.join(below, keys).withColumn(
+        "ok", (F.col("below") <= F.col("k1")) & (F.col("below") + F.col("inside") > F.col("k2"))))
     # Value counts inside the bracket (or of the whole group when the bracket missed).
     sel = tagged.join(checked.select(*keys, "ok", "below"), keys).filter(
         ~F.col("ok") | ((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))))
@@ -50,7 +52,7 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "m
     pick = ranked.groupBy(*keys).agg(
         F.min(F.when((F.col("start") <= F.col("k1")) & (F.col("k1") < F.col("end")), F.col("v"))).alias("m1"),
         F.min(F.when((F.col("start") <= F.col("k2")) & (F.col("k2") < F.col("end")), F.col("v"))).alias("m2"))
-    return pick.select(*keys, ((F.col("m1") + F.col("m2")) / 2).alias(out))
+    return checkpointed(pick.select(*keys, ((F.col("m1") + F.col("m2")) / 2).alias(out)))
 
 
 def median_and_mad(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

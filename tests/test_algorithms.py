@@ -131,3 +131,12 @@ def test_pagerank_of_a_long_chain_takes_few_passes(spark, monkeypatch):
     scores = weighted_pagerank_bipartite(spark.createDataFrame(pairs, "group long, node long"), spark.range(40).withColumnRenamed("id", "node"))
     assert abs(sum(r.score for r in scores.collect()) - 1) < 1e-7
     assert len(written) < 50
+
+
+def test_steps_of_the_anomalies_do_not_meet_in_one_task(spark):
+    """Each sort and aggregate of a task holds a buffer of its own."""
+    amounts = [(str(i), i % 2, 1000.0 * (100 if i == 7 else 1) + i, None) for i in range(40)]
+    flagged = filing_amount_anomalies(spark.createDataFrame(amounts, "filing_uuid string, registrant_id long, income double, expenses double"))
+    assert [r.filing_uuid for r in flagged.collect()] == ["7"]
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Aggregate(") + plan.count("Sort [") < 12

@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .topics import TopicDictionary
 
 CODE_PATTERN = r"^[A-Z]{3}$"
@@ -48,11 +49,15 @@ def issue_code_classifier(activities_slice: DataFrame, train_until: int = TRAIN_
     activities = activities_slice.select(
         "activity_id", "filing_year", F.coalesce("description", F.lit("")).alias("description"),
         clean_code(F.col("general_issue_code")).alias("actual"))
+    # Every stage of the training reads them again.
+    activities = checkpointed(activities)
     has_code = F.coalesce(F.col("actual").rlike(CODE_PATTERN), F.lit(False))
     labelled = activities.filter(has_code & (F.trim("description") != ""))
     train = labelled.filter(F.col("filing_year") <= train_until)
     test = labelled.filter(F.col("filing_year") > train_until)
-    model, labels = issue_code_model(train.select("description", F.col("actual").alias("label_code")))
+    # Each training step sums one gradient per partition, however few rows it holds: no more of them than there are cores.
+    examples = train.select("description", F.col("actual").alias("label_code")).coalesce(train.sparkSession.sparkContext.defaultParallelism)
+    model, labels = issue_code_model(examples)
     to_code = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     predictions = to_code.transform(model.transform(test))
     filled = to_code.transform(model.transform(activities.filter(~has_code)))

@@ -14,3 +14,10 @@ def test_every_activity_without_a_usable_code_is_scored(spark):
     got = {r.activity_id: r.predicted for r in filled.collect()}
     assert {i: got.pop(i) for i in (30, 31, 32, 33, 36)} == {30: "TAX", 31: "TRD", 32: "TAX", 33: "TRD", 36: "TAX"}
     assert set(got) == {34, 35} and set(got.values()) <= {"TAX", "TRD"}
+
+
+def test_training_reads_the_activities_once(spark, tmp_path):
+    rows = [(i, 2020 + i % 2 * 5, *(("TAX", "income tax") if i % 3 else ("TRD", "lumber tariff"))) for i in range(30)]
+    spark.createDataFrame(rows, "activity_id long, filing_year int, general_issue_code string, description string").write.parquet(str(tmp_path / "a"))
+    predictions, _ = issue_code_classifier(spark.read.parquet(str(tmp_path / "a")))
+    assert "FileScan" not in predictions._jdf.queryExecution().executedPlan().toString()

@@ -39,7 +39,8 @@ def emerging_terms(activities_slice: DataFrame, progress: DataFrame, topics: Dat
     organizations = with_year_before(texts.groupBy("filing_year").agg(F.count_distinct("name_key").alias("n")), [], "all_now", "all_before")
     compared = organizations.join(done_years(progress).withColumnRenamed("year", "filing_year"), "filing_year").where("all_now > 0 AND all_before > 0")
     # Filers hand in the same text quarter after quarter: equal ones are dropped before they are taken apart.
-    used = texts.distinct().select("filing_year", "name_key", F.explode(terms(F.col("description"))).alias("term")).distinct()
+    # All texts of an organization and year are in one partition, so that neither they nor their many terms are shuffled to tell them apart.
+    used = texts.repartition("filing_year", "name_key").distinct().select("filing_year", "name_key", F.explode(terms(F.col("description"))).alias("term")).distinct()
     counts = with_year_before(used.groupBy("filing_year", "term").agg(F.count("*").alias("n")), ["term"], "organizations", "previous")
 
     a, c, n, m = (F.col(name) for name in ("organizations", "previous", "all_now", "all_before"))

@@ -127,3 +127,12 @@ def test_emerging_terms(spark):
     # One of two organizations against none of two: 0.5 / sqrt(0.25 * 0.75 * 1). Everyone used "tax" in both years.
     assert got == [(2021, i + 1, term, 1, 0, 1.154701, topics) for i, (term, topics) in enumerate(
         [("chip", ["all", "chips"]), ("chip chip", []), ("tax chip", [])])]
+
+
+def test_terms_are_not_shuffled_to_count_an_organization_once(spark):
+    """A text has many more terms than words."""
+    rows = spark.createDataFrame([(2021, "Acme", "lumber tariff"), (2022, "Acme", "visa lottery")], "filing_year int, client_name string, description string")
+    words = spark.createDataFrame([], "topic_key string, keywords array<string>")
+    found = terms.emerging_terms(rows, progress(spark, 2021, 2022), words)
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "name_key" in line and "term" in line]

@@ -15,6 +15,16 @@ def _rank_one(df: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFr
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def distinct_rows(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of every distinct row of ``df``.
+
+    Rows are told apart by the SHA-256 of all their values, so only the digest and the
+    wanted columns are shuffled, not whole nested rows.
+    """
+    digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256).alias("_digest")
+    return df.select(digest, *columns).distinct().drop("_digest")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ARRIVAL_ORDER,
                    keep_order: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``order`` wins on every column.

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.parse import amount_decimal, wall_clock
+from ..operators.latest import distinct_rows
 
 
 def table_path(folder: str, name: str) -> str:
@@ -100,9 +101,9 @@ def landed_filings(arrivals: DataFrame) -> DataFrame:
     A page that landed twice yields identical rows, which count once. Posting
     time keeps the written wall clock; money becomes an exact decimal.
     """
-    distinct = arrivals.dropDuplicates()
     acts = F.col("lobbying_activities")
-    return distinct.select(
+    return distinct_rows(
+        arrivals,
         "run_no", "page_no", "position", "filing_uuid", "filing_year",
         wall_clock(F.col("dt_posted")).alias("posted_at"),
         amount_decimal(F.col("income")).alias("income_amount"),

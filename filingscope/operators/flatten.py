@@ -23,7 +23,7 @@ from ..functions.parse import integer_id, is_blank, is_wall_clock, iso_date, num
 from ..schemas import (ACTIVITIES_COLUMNS, ACTIVITY_LOBBYISTS_COLUMNS, ARRIVAL_ORDER, CLIENTS_COLUMNS,
                        ENTITIES_COLUMNS, FILINGS_COLUMNS, LOBBYISTS_COLUMNS, REGISTRANTS_COLUMNS)
 from ..session import checkpointed
-from .latest import latest_per_key
+from .latest import distinct_rows, latest_per_key
 
 
 def version():
@@ -311,7 +311,6 @@ def latest_filing_versions(arrivals: DataFrame) -> DataFrame:
 
 def validate_arrivals(arrivals: DataFrame) -> DataFrame:
     """One row per (distinct arrival, load rule it breaks)."""
-    rows = arrivals.dropDuplicates()
     c = F.col("client")
     raw_id = c["id"]
     parsed = integer_id(raw_id)
@@ -322,4 +321,5 @@ def validate_arrivals(arrivals: DataFrame) -> DataFrame:
         F.when(c.isNotNull() & raw_id.isNotNull() & parsed.isNull(), F.lit("bad_client_id")),
         F.when(c.isNull() | (parsed.isNull() & name_missing), F.lit("no_client_identity")),
     )
-    return rows.select(*ARRIVAL_ORDER, "filing_uuid", F.explode(F.array_compact(checks)).alias("rule"))
+    rows = distinct_rows(arrivals, *ARRIVAL_ORDER, "filing_uuid", F.array_compact(checks).alias("rules"))
+    return rows.select(*ARRIVAL_ORDER, "filing_uuid", F.explode("rules").alias("rule"))

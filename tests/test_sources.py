@@ -4,9 +4,9 @@ import json
 import os
 import tempfile
 
-from builders import activity, arrival
-from filingscope.operators.flatten import build_store
-from filingscope.sources.landed import read_filing_pages
+from builders import activity, arrival, frame
+from filingscope.operators.flatten import build_store, validate_arrivals
+from filingscope.sources.landed import landed_filings, read_filing_pages
 
 
 def test_pages_round_trip(spark):
@@ -31,3 +31,13 @@ def test_pages_round_trip(spark):
     f1 = store.filings.filter("filing_uuid = 'f-1'").first()
     assert f1.income == 5.0 and store.activities.filter("filing_uuid = 'f-1'").count() == 0
     assert store.filings.filter("filing_uuid = 'f-2'").first().client_id is None
+
+
+def test_telling_landed_rows_apart_does_not_shuffle_them_whole(spark):
+    rows = [arrival(1, 1, 0, "f-1", activities=[activity()])] * 2 + [arrival(1, 1, 0, "f-1", activities=[activity(text="other")]), arrival(1, 1, 1, " ")]
+    arrivals = frame(spark, rows)
+    assert sorted(r.position for r in landed_filings(arrivals).collect()) == [0, 0, 1]
+    assert [r.rule for r in validate_arrivals(arrivals).collect()] == ["missing_uuid"]
+    for result in (landed_filings(arrivals), validate_arrivals(arrivals)):
+        # Nested rows can only be grouped by sorting them.
+        assert "SortAggregate" not in result._jdf.queryExecution().executedPlan().toString()

@@ -156,6 +156,6 @@ def replace_activity_tree(spark: SparkSession, folder: str) -> DataFrame:
     ctx = landed(spark, folder)
     cur, new = _backfill_and_incremental_stores(ctx, materialize=True)
     tags = tag_topics(cur.activities, ctx.dictionary)
-    acts, ents, bridge, tags = merge.replace_activity_tree(cur, tags, new.filings, new.activities, new.entities,
+    acts, ents, bridge, tags = merge.replace_activity_tree(cur, tags, merge.resent_filings(new.filings), new.activities, new.entities,
                                                            new.activity_lobbyists)
     return merge.tree_counts(acts, ents, bridge, tags)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql.classic.dataframe import DataFrame
 
 from filingscope.operators.graph import connected_components, star_edges, weighted_pagerank_bipartite
-from filingscope.operators.similarity import near_duplicate_descriptions
+from filingscope.operators.similarity import BANDS, near_duplicate_descriptions, similar_in_buckets
 from filingscope.operators.stats import filing_amount_anomalies, grouped_median, median_and_mad
 
 
@@ -123,6 +123,23 @@ def test_near_duplicates_against_brute_force(spark):
         assert abs(v - expected[k]) < 1e-12
 
 
+def test_pairs_of_near_duplicates_are_never_shuffled(spark):
+    """There may be far more pairs than texts, so only texts go through an exchange, and large buckets are compared in blocks."""
+    words = [f"word{i}" for i in range(60)]
+    texts = [(i, f"f-{i % 13}", " ".join([*words, f"variant{i}"])) for i in range(40)]
+    pairs = near_duplicate_descriptions(spark.createDataFrame(texts, "activity_id long, filing_uuid string, description string"))
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 1 and "Exchange" not in plan[:plan.index("SortMergeJoin")]
+    expected = {(a, b) for a in range(40) for b in range(a + 1, 40) if a % 13 != b % 13}
+    assert {(r.activity_a, r.activity_b) for r in pairs.collect()} == expected and pairs.count() == len(expected)
+
+    # All in one bucket of some bands, in other blocks than their neighbours.
+    shared = [(i, f"f-{i % 13}", [1, 2, 3, 4, 5 + i % 2], *[b if b % 3 else i for b in range(BANDS)]) for i in range(40)]
+    docs = spark.createDataFrame(shared, "activity_id long, filing_uuid string, sh array<long>, " + ", ".join(f"b{b} int" for b in range(BANDS)))
+    got = [(r.activity_a, r.activity_b) for r in similar_in_buckets(docs, 0.8, block=7).collect()]
+    assert sorted(got) == sorted((a, b) for a, b in expected if a % 2 == b % 2)
+
+
 def test_pagerank_of_a_long_chain_takes_few_passes(spark, monkeypatch):
     """Spreading again and again takes about a hundred passes here; each writes the ranks once."""
     written, checkpoint = [], DataFrame.checkpoint

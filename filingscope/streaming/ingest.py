@@ -25,7 +25,7 @@ from ..operators.flatten import TABLE_NAMES, Store, build_store, extract_registr
 from ..operators.latest import latest_per_key
 from ..operators.topics import TopicDictionary, tag_topics
 from ..sources.landed import stream_files
-from ..sources.store import write_store
+from ..sources.store import write_store, write_table
 from .versioned import (commit, committed_batches, delta_path, latest_snapshot, record_snapshot,
                         snapshot_path)
 
@@ -36,16 +36,15 @@ def write_delta(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
 
     Every ``compact_every`` batches the deltas so far are folded into a snapshot.
     """
-    batch = batch.persist()
-    try:
-        store = build_store(batch)._replace(registrants=extract_registrants(batch))
-        stamp = F.lit(batch_id).cast("bigint")
-        stamped = Store(*[df.withColumn("_batch", stamp) for df in store])
-        tags = None if dictionary is None else tag_topics(store.activities, dictionary).withColumn("_batch", stamp)
-        write_store(stamped, delta_path(root, batch_id), tags)
-        commit(spark, root, batch_id)
-    finally:
-        batch.unpersist()
+    # Written once and read back: each table then reads only its own columns, and the whole rows needn't fit in memory.
+    write_table(batch, f"{delta_path(root, batch_id)}/arrivals")
+    batch = spark.read.schema(batch.schema).parquet(f"{delta_path(root, batch_id)}/arrivals")
+    store = build_store(batch)._replace(registrants=extract_registrants(batch))
+    stamp = F.lit(batch_id).cast("bigint")
+    stamped = Store(*[df.withColumn("_batch", stamp) for df in store])
+    tags = None if dictionary is None else tag_topics(store.activities, dictionary).withColumn("_batch", stamp)
+    write_store(stamped, delta_path(root, batch_id), tags)
+    commit(spark, root, batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(spark, root)
 

@@ -6,6 +6,7 @@ import tempfile
 
 from builders import activity, arrival, frame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from filingscope import schemas
 from filingscope.operators.flatten import TABLE_NAMES, build_store, extract_registrants, public_columns
@@ -100,3 +101,12 @@ def test_many_small_files_make_one_batch(spark, tmp_path):
         root = str(tmp_path / job.__name__)
         job(spark, str(tmp_path), root).collect()
         assert committed_batches(spark, root)[:1] == [0] and len(committed_batches(spark, root)) <= 2
+
+
+def test_a_batch_is_not_held_in_memory(spark, tmp_path, monkeypatch):
+    """A gigabyte of landed files is far more once its rows are unpacked. Made-up filings."""
+    held, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *args: held.append(1) or persist(df, *args))
+    frame(spark, [arrival(1, 1, i, f"f-{i}", activities=[activity()]) for i in range(3)]).write.parquet(str(tmp_path / "filing_arrivals.parquet"))
+    assert streams.stream_ingest_filings(spark, str(tmp_path), str(tmp_path / "stream")).count() == 3
+    assert not held
